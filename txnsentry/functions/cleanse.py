@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 # Longest text any column may hold.
 MAX_TEXT = 255
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+# Patterns end in \z (not $, which also matches before a final line break).
 # MMddyyyy, any one character, then H:mm:ss or HH:mm:ss.
-_DATETIME_TEXT = r"^[0-9]{8}(?s:.)[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+_DATETIME_TEXT = r"^[0-9]{8}(?s:.)[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 # A decimal with at most two fraction digits and an optional sign.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
-_DATE_TEXT = r"^[0-9]{8}$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+_DATE_TEXT = r"^[0-9]{8}\z"
 
 
 def int_ok(text: Column) -> Column:

@@ -21,7 +21,7 @@ def normalized_state(state: Column) -> Column:
 
 def is_state_code(state: Column) -> Column:
     """Exactly two characters A to Z."""
-    return F.coalesce(state.rlike("^[A-Z]{2}$"), F.lit(False))
+    return F.coalesce(state.rlike("^[A-Z]{2}\\z"), F.lit(False))
 
 
 def normalized_outcome(outcome: Column) -> Column:

@@ -81,3 +81,79 @@ def weekly_alert_counts(txn: DataFrame, accounts: DataFrame) -> DataFrame:
     return per_week.join(volume, "week", "left").select(
         "rule", "week", "alerts", "accounts",
         F.coalesce(F.col("transactions"), F.lit(0)).cast("long").alias("transactions"))
+
+
+# --- Reference SQL (DuckDB dialect) ------------------------------------------
+
+_RULES_CTE = """
+b AS (SELECT account_number, count(*)::HUGEINT AS n, sum(CAST(transaction_amount * 100 AS HUGEINT)) AS s,
+             sum(CAST(transaction_amount * 100 AS HUGEINT) * CAST(transaction_amount * 100 AS HUGEINT)) AS q
+      FROM txn_store WHERE transaction_type = 'debit' GROUP BY account_number),
+amt AS (SELECT a.name AS Name, t.account_number AS AccountNumber, t.tran_number AS TransactionNumber,
+               t.merchant_name AS Merchant, t.transaction_amount AS TransactionAmount, t.transaction_datetime
+        FROM txn_store t JOIN b USING (account_number) JOIN acct_store a USING (account_number)
+        WHERE (b.n * CAST(t.transaction_amount * 100 AS HUGEINT) - b.s)
+              * (b.n * CAST(t.transaction_amount * 100 AS HUGEINT) - b.s) > 4 * (b.n * b.q - b.s * b.s)),
+loc AS (SELECT a.name AS Name, t.account_number AS AccountNumber, t.tran_number AS TransactionNumber,
+               a.state AS ExpectedState, t.merchant_state AS ActualState, t.transaction_datetime
+        FROM txn_store t JOIN acct_store a USING (account_number)
+        WHERE lower(strip_accents(t.merchant_state)) <> lower(strip_accents(a.state)))
+"""
+
+ALERTS_IN_BOTH_RULES_SQL = f"""
+WITH {_RULES_CTE}
+SELECT amt.Name, amt.AccountNumber, amt.TransactionNumber, amt.Merchant, amt.TransactionAmount,
+       loc.ExpectedState, loc.ActualState
+FROM amt JOIN loc USING (AccountNumber, TransactionNumber)
+"""
+
+ALERT_SUMMARY_BY_ACCOUNT_SQL = f"""
+WITH {_RULES_CTE},
+k AS (SELECT AccountNumber, TransactionNumber, bool_or(r = 'a') AS a, bool_or(r = 'l') AS l
+      FROM (SELECT AccountNumber, TransactionNumber, 'a' AS r FROM amt
+            UNION ALL SELECT AccountNumber, TransactionNumber, 'l' FROM loc) GROUP BY 1, 2),
+p AS (SELECT AccountNumber AS account_number, count(*) FILTER (WHERE a) AS amount_alerts,
+             count(*) FILTER (WHERE l) AS location_alerts, count(*) FILTER (WHERE a AND l) AS both
+      FROM k GROUP BY 1)
+SELECT p.account_number, s.name AS Name, p.amount_alerts, p.location_alerts, p.both,
+       (SELECT count(*) FROM txn_store t WHERE t.account_number = p.account_number) AS transactions
+FROM p LEFT JOIN acct_store s USING (account_number)
+"""
+
+TOP_MERCHANTS_BY_ALERTS_SQL = f"""
+WITH {_RULES_CTE},
+g AS (SELECT Merchant, count(*) AS alerts, count(DISTINCT AccountNumber) AS accounts FROM amt GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY alerts DESC, Merchant COLLATE "C") AS rank FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, Merchant, alerts, accounts FROM r WHERE rank <= 20
+"""
+
+ALERT_CASE_PRECISION_SQL = f"""
+WITH {_RULES_CTE},
+c AS (SELECT DISTINCT account_number, tran_number FROM fraud_cases
+      WHERE lower(trim(outcome, ' ')) = 'confirmed' AND tran_number IS NOT NULL),
+pos AS (SELECT count(*) AS n FROM c WHERE EXISTS
+        (SELECT 1 FROM txn_store t WHERE t.account_number = c.account_number AND t.tran_number = c.tran_number)),
+al AS (SELECT 'amount' AS rule, AccountNumber, TransactionNumber FROM amt
+       UNION ALL SELECT 'location', AccountNumber, TransactionNumber FROM loc),
+r AS (SELECT rule, count(*) AS alerts, count(c.account_number) AS hits
+      FROM al LEFT JOIN c ON c.account_number = al.AccountNumber AND c.tran_number = al.TransactionNumber
+      GROUP BY 1),
+rules AS (SELECT * FROM (VALUES ('amount'), ('location')) v(rule))
+SELECT rules.rule, coalesce(r.alerts, 0) AS alerts, coalesce(r.hits, 0) AS hits,
+       CASE WHEN coalesce(r.alerts, 0) > 0 THEN r.hits / r.alerts END AS precision,
+       CASE WHEN pos.n > 0 THEN coalesce(r.hits, 0) / pos.n END AS recall
+FROM rules LEFT JOIN r USING (rule), pos
+"""
+
+WEEKLY_ALERT_COUNTS_SQL = f"""
+WITH {_RULES_CTE},
+al AS (SELECT 'amount' AS rule, AccountNumber, transaction_datetime FROM amt
+       UNION ALL SELECT 'location', AccountNumber, transaction_datetime FROM loc),
+w AS (SELECT rule, CAST(date_trunc('week', transaction_datetime) AS DATE) AS week, count(*) AS alerts,
+             count(DISTINCT AccountNumber) AS accounts
+      FROM al WHERE transaction_datetime IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT CAST(date_trunc('week', transaction_datetime) AS DATE) AS week, count(*) AS transactions
+      FROM txn_store WHERE transaction_datetime IS NOT NULL GROUP BY 1)
+SELECT w.rule, w.week, w.alerts, w.accounts, coalesce(v.transactions, 0) AS transactions
+FROM w LEFT JOIN v USING (week)
+"""

@@ -15,11 +15,10 @@ from txnsentry.functions.exact import cents
 from txnsentry.functions.text import is_state_code, normalized_outcome, normalized_state
 from txnsentry.operators.baseline import is_debit, is_deposit
 
-ZERO_SUM = F.lit(0).cast("decimal(20,2)")
 
-
-def _sum20(col) -> "F.Column":
-    return F.coalesce(F.sum(col), ZERO_SUM).cast("decimal(20,2)")
+def _sum20(col):
+    """Exact sum as ``DECIMAL(20,2)``, 0 when there is nothing to add."""
+    return F.coalesce(F.sum(col), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
 
 
 def debit_totals(txn: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def accounts_without_debits(txn: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_state_issues(accounts: DataFrame) -> DataFrame:
     state = F.col("state")
     issue = (F.when(state.isNull(), "null").when(state == "", "empty")
-             .when(state.rlike("^[A-Za-z]{2}$") & state.rlike("[a-z]"), "lower_case")
+             .when(state.rlike("^[A-Za-z]{2}\\z") & state.rlike("[a-z]"), "lower_case")
              .otherwise("other"))
     return accounts.where(~is_state_code(state)).select("account_number", "state", issue.alias("issue"))
 
@@ -290,3 +289,187 @@ def approx_category_quantiles(txn: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
                     F.col("_q")[1].cast("decimal(10,2)").alias("p90"),
                     F.col("_q")[2].cast("decimal(10,2)").alias("p99")))
+
+
+# --- Reference SQL (DuckDB dialect) for the reports above --------------------
+
+TOP_ACCOUNTS_BY_SPEND_SQL = """
+WITH d AS (SELECT account_number, CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS debit_sum
+           FROM txn_store WHERE transaction_type = 'debit' GROUP BY account_number),
+r AS (SELECT *, row_number() OVER (ORDER BY debit_sum DESC, account_number) AS rank FROM d)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.account_number, a.name AS Name, r.debit_sum
+FROM r LEFT JOIN acct_store a ON a.account_number = r.account_number WHERE r.rank <= 100
+"""
+
+DEPOSIT_SUMMARY_SQL = """
+SELECT account_number, count(*) AS deposits, CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS deposit_sum,
+       min(transaction_datetime) AS first_deposit, max(transaction_datetime) AS last_deposit
+FROM txn_store WHERE transaction_type = 'deposit' GROUP BY account_number
+"""
+
+DAILY_ACCOUNT_SPEND_SQL = """
+SELECT account_number, CAST(transaction_datetime AS DATE) AS day, count(*) AS debit_count,
+       CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS debit_sum
+FROM txn_store WHERE transaction_type = 'debit' AND transaction_datetime IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_SPEND_SQL = """
+SELECT CAST(date_trunc('month', transaction_datetime) AS DATE) AS month, merchant_category,
+       count(*) AS txns,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE transaction_type = 'debit'), 0) AS DECIMAL(20,2)) AS debit_sum,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE transaction_type = 'deposit'), 0) AS DECIMAL(20,2)) AS deposit_sum
+FROM txn_store WHERE transaction_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+STATE_SPEND_SUMMARY_SQL = """
+SELECT upper(trim(merchant_state, ' ')) AS state, count(*) AS txns, count(DISTINCT account_number) AS accounts,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE transaction_type = 'debit'), 0) AS DECIMAL(20,2)) AS debit_sum
+FROM txn_store GROUP BY 1
+"""
+
+POSTING_LAG_DISTRIBUTION_SQL = """
+WITH r AS (SELECT CAST(post_date - CAST(transaction_datetime AS DATE) AS INTEGER) AS lag_days
+           FROM txn_store WHERE transaction_datetime IS NOT NULL AND post_date IS NOT NULL)
+SELECT lag_days, count(*) AS txns, count(*) / (SELECT count(*) FROM r) AS share FROM r GROUP BY 1
+"""
+
+MERCHANT_CATALOG_SQL = """
+WITH t AS (SELECT * FROM txn_store WHERE merchant_number IS NOT NULL),
+n AS (SELECT merchant_number, merchant_name,
+             row_number() OVER (PARTITION BY merchant_number ORDER BY count(*) DESC, merchant_name) AS r
+      FROM t WHERE merchant_name IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT merchant_number, merchant_category,
+             row_number() OVER (PARTITION BY merchant_number ORDER BY count(*) DESC, merchant_category) AS r
+      FROM t WHERE merchant_category IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT merchant_number, count(*) AS txns, count(DISTINCT account_number) AS accounts,
+             count(DISTINCT upper(trim(merchant_state, ' '))) AS states FROM t GROUP BY 1)
+SELECT g.merchant_number, n.merchant_name, c.merchant_category, g.txns, g.accounts, g.states
+FROM g LEFT JOIN n ON n.merchant_number = g.merchant_number AND n.r = 1
+LEFT JOIN c ON c.merchant_number = g.merchant_number AND c.r = 1
+"""
+
+ACCOUNT_MERCHANT_FIRST_SEEN_SQL = """
+SELECT account_number, merchant_number, min(transaction_datetime) AS first_seen,
+       arg_min(tran_number, (transaction_datetime, tran_number)) AS first_tran_number, count(*) AS txns
+FROM txn_store WHERE transaction_datetime IS NOT NULL AND merchant_number IS NOT NULL GROUP BY 1, 2
+"""
+
+DORMANT_ACCOUNTS_SQL = """
+WITH a AS (SELECT account_number, max(transaction_datetime) AS last_txn, count(*) AS txns
+           FROM txn_store GROUP BY 1),
+m AS (SELECT max(transaction_datetime) AS as_of FROM txn_store)
+SELECT s.account_number, a.last_txn, coalesce(a.txns, 0) AS txns
+FROM acct_store s LEFT JOIN a ON a.account_number = s.account_number, m
+WHERE a.last_txn IS NULL OR a.last_txn < m.as_of - INTERVAL 2160 HOURS
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT account_number, count(*) AS txn_count, count(*) FILTER (WHERE transaction_type = 'debit') AS debit_count,
+       CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS amount_sum
+FROM txn_store WHERE account_number NOT IN (SELECT account_number FROM acct_store) GROUP BY 1
+"""
+
+ACCOUNTS_WITHOUT_DEBITS_SQL = """
+SELECT s.account_number, (SELECT count(*) FROM txn_store t WHERE t.account_number = s.account_number) AS txn_count
+FROM acct_store s
+WHERE NOT EXISTS (SELECT 1 FROM txn_store t WHERE t.account_number = s.account_number AND t.transaction_type = 'debit')
+"""
+
+ACCOUNT_STATE_ISSUES_SQL = """
+SELECT account_number, state,
+       CASE WHEN state IS NULL THEN 'null' WHEN state = '' THEN 'empty'
+            WHEN regexp_full_match(state, '[A-Za-z]{2}') AND regexp_matches(state, '[a-z]') THEN 'lower_case'
+            ELSE 'other' END AS issue
+FROM acct_store WHERE state IS NULL OR NOT regexp_full_match(state, '[A-Z]{2}')
+"""
+
+ODD_MERCHANT_STATES_SQL = """
+SELECT merchant_state, count(*) AS txns, count(DISTINCT account_number) AS accounts
+FROM txn_store WHERE NOT regexp_full_match(merchant_state, '[A-Z]{2}') GROUP BY 1
+"""
+
+DUPLICATE_CHARGES_SQL = """
+SELECT account_number, transaction_datetime, transaction_amount, merchant_number, transaction_type,
+       count(*) AS copies, list_sort(list(tran_number)) AS tran_numbers
+FROM txn_store WHERE transaction_datetime IS NOT NULL AND merchant_number IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 2
+"""
+
+FRAUD_CASE_STATUS_SQL = """
+WITH c AS (SELECT *, lower(trim(outcome, ' ')) AS o,
+                  row_number() OVER (PARTITION BY account_number, tran_number ORDER BY opened_at DESC, case_id DESC) AS r
+           FROM fraud_cases WHERE tran_number IS NOT NULL)
+SELECT account_number, tran_number, count(*) AS cases, max(o) FILTER (WHERE r = 1) AS latest_outcome,
+       bool_or(o = 'confirmed') AS ever_confirmed, min(opened_at) AS first_opened
+FROM c GROUP BY 1, 2
+"""
+
+MERCHANT_MISMATCH_RATE_SQL = """
+WITH j AS (SELECT t.merchant_number,
+                  lower(strip_accents(t.merchant_state)) <> lower(strip_accents(a.state)) AS mism
+           FROM txn_store t JOIN acct_store a ON a.account_number = t.account_number
+           WHERE t.merchant_number IS NOT NULL AND a.state IS NOT NULL)
+SELECT merchant_number, count(*) AS txns, count(*) FILTER (WHERE mism) AS mismatches,
+       CAST(count(*) FILTER (WHERE mism) AS DOUBLE) / count(*) AS rate
+FROM j GROUP BY 1
+"""
+
+_BASELINE_CTE = """
+b AS (SELECT account_number, count(*)::HUGEINT AS n,
+             sum(CAST(transaction_amount * 100 AS HUGEINT)) AS s,
+             sum(CAST(transaction_amount * 100 AS HUGEINT) * CAST(transaction_amount * 100 AS HUGEINT)) AS q
+      FROM txn_store WHERE transaction_type = 'debit' GROUP BY account_number)
+"""
+
+AMOUNT_ZSCORES_SQL = f"""
+WITH {_BASELINE_CTE}
+SELECT t.account_number, t.tran_number, t.transaction_amount,
+       CASE WHEN b.n * b.q - b.s * b.s > 0
+            THEN CAST(b.n * CAST(t.transaction_amount * 100 AS HUGEINT) - b.s AS DOUBLE)
+                 / sqrt(CAST(b.n * b.q - b.s * b.s AS DOUBLE)) END AS z
+FROM txn_store t JOIN b USING (account_number)
+"""
+
+MEDIAN_DEBIT_BY_ACCOUNT_SQL = """
+SELECT account_number, count(*) AS debit_count,
+       CAST(quantile_cont(CAST(transaction_amount AS DECIMAL(18,3)), 0.5) AS DECIMAL(11,3)) AS median,
+       max(transaction_amount) AS max_debit, min(transaction_amount) AS min_debit
+FROM txn_store WHERE transaction_type = 'debit' GROUP BY 1
+"""
+
+AMOUNT_PERCENTILE_RANK_SQL = """
+SELECT account_number, tran_number, transaction_amount,
+       percent_rank() OVER (PARTITION BY account_number ORDER BY transaction_amount) AS pct
+FROM txn_store WHERE transaction_type = 'debit'
+"""
+
+PEER_CATEGORY_OUTLIERS_SQL = """
+WITH d AS (SELECT * FROM txn_store WHERE transaction_type = 'debit' AND merchant_category IS NOT NULL),
+c AS (SELECT merchant_category, count(*)::HUGEINT AS n, sum(CAST(transaction_amount * 100 AS HUGEINT)) AS s,
+             sum(CAST(transaction_amount * 100 AS HUGEINT) * CAST(transaction_amount * 100 AS HUGEINT)) AS q
+      FROM d GROUP BY 1)
+SELECT d.account_number, d.tran_number, d.merchant_category, d.transaction_amount
+FROM d JOIN c USING (merchant_category)
+WHERE c.n * CAST(d.transaction_amount * 100 AS HUGEINT) - c.s > 0
+  AND (c.n * CAST(d.transaction_amount * 100 AS HUGEINT) - c.s) * (c.n * CAST(d.transaction_amount * 100 AS HUGEINT) - c.s)
+      > 9 * (c.n * c.q - c.s * c.s)
+"""
+
+CATEGORY_OUTLIERS_SQL = """
+WITH t AS (SELECT * FROM txn_store WHERE merchant_category IS NOT NULL),
+c AS (SELECT account_number, merchant_category, count(*)::HUGEINT AS n,
+             sum(CAST(transaction_amount * 100 AS HUGEINT)) AS s,
+             sum(CAST(transaction_amount * 100 AS HUGEINT) * CAST(transaction_amount * 100 AS HUGEINT)) AS q
+      FROM t WHERE transaction_type = 'debit' GROUP BY 1, 2)
+SELECT t.account_number, t.tran_number, t.merchant_category, t.transaction_amount
+FROM t JOIN c USING (account_number, merchant_category)
+WHERE (c.n * CAST(t.transaction_amount * 100 AS HUGEINT) - c.s) * (c.n * CAST(t.transaction_amount * 100 AS HUGEINT) - c.s)
+      > 4 * (c.n * c.q - c.s * c.s)
+"""
+
+HEAVY_HITTER_MERCHANTS_SQL = """
+WITH t AS (SELECT merchant_number FROM txn_store WHERE merchant_number IS NOT NULL)
+SELECT merchant_number, count(*) AS txns FROM t GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)
+"""
