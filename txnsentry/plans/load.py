@@ -118,13 +118,14 @@ def replace_table(spark: SparkSession, new_content: DataFrame, table: str) -> st
 def resume_transaction_load(txn_lines: DataFrame, base: str, stop_after: int | None = None) -> DataFrame:
     """Load transaction files one at a time with durable progress; restartable.
 
-    Files are processed in (landed_at, file_name) order.  Each file's accepted
-    rows and rejects go to their own folders (overwritten if a stopped attempt
-    left them half written); a marker recorded after both writes makes the
-    file finished, and a restart skips finished files.  First-wins holds across
-    files and runs because a file's lines are checked against the keys of all
-    finished files.  ``stop_after`` stops after that many files in this call
-    (for restart drills).  Returns the typed table so far.
+    Files are processed in (landed_at, file_name) order.  Each file's outcome
+    (accepted rows and rejected lines with their reason) is written once, to
+    that file's own folder, overwriting anything a stopped attempt left there;
+    a marker recorded after the write makes the file finished, and a restart
+    skips finished files.  First-wins holds across files and runs because a
+    file's lines are checked against the keys of all finished files.
+    ``stop_after`` stops after that many files in this call (for restart
+    drills).  Returns the typed table of the finished files.
     """
     spark = txn_lines.sparkSession
     files = [r["file_name"] for r in
@@ -134,36 +135,44 @@ def resume_transaction_load(txn_lines: DataFrame, base: str, stop_after: int | N
     finished: list[str] = []
     for index, name in enumerate(files):
         tag = f"file={index:08d}"
-        typed_dir, reject_dir = f"{base}/typed/{tag}", f"{base}/quarantine/{tag}"
+        out_dir = f"{base}/files/{tag}"
         marker = f"{base}/_progress/{tag}.done"
         if storage.exists(spark, marker):
-            finished.append(typed_dir)
+            finished.append(out_dir)
             continue
         if stop_after is not None and done_in_call >= stop_after:
             break
         classified = V.classify_transaction_lines(txn_lines.where(F.col("file_name") == name))
         if finished:
-            known = spark.read.parquet(*finished).select(*TRANSACTION_KEY, F.lit(True).alias("_known"))
+            known = _read_outcomes(spark, finished).where(F.col("reject_reason").isNull()) \
+                .select(*TRANSACTION_KEY, F.lit(True).alias("_known"))
             classified = classified.join(known, TRANSACTION_KEY, "left").withColumn(
                 "reject_reason",
                 F.when(F.col("reject_reason").isNull() & F.col("_known").isNotNull(), F.lit("duplicate_key"))
                 .otherwise(F.col("reject_reason")))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        classified.where(F.col("reject_reason").isNull()).select(*TRANSACTION_COLUMNS) \
-            .write.mode("overwrite").parquet(typed_dir)
-        classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.mode("overwrite").parquet(reject_dir)
-        classified.unpersist()
+        classified.select(*_OUTCOME_COLUMNS).write.mode("overwrite").parquet(out_dir)
         storage.touch(spark, marker)
-        finished.append(typed_dir)
+        finished.append(out_dir)
         done_in_call += 1
     if not finished:
         return spark.createDataFrame([], TRANSACTION_SCHEMA)
-    return spark.read.parquet(*finished).select(*TRANSACTION_COLUMNS)
+    return _read_outcomes(spark, finished).where(F.col("reject_reason").isNull()).select(*TRANSACTION_COLUMNS)
+
+
+_OUTCOME_COLUMNS = [*TRANSACTION_COLUMNS, "file_name", "line_no", "line", "reject_reason"]
+
+
+def _read_outcomes(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = ", ".join([
+        "account_number BIGINT", "transaction_datetime TIMESTAMP_NTZ", "transaction_amount DECIMAL(10,2)",
+        "transaction_type STRING", "post_date DATE", "merchant_number STRING", "merchant_name STRING",
+        "merchant_state STRING", "merchant_category INT", "tran_number INT",
+        "file_name STRING", "line_no INT", "line STRING", "reject_reason STRING"])
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rejects of the finished files of a resumable load."""
-    markers = spark.read.text(f"{base}/_progress").select(F.input_file_name().alias("m"))
-    tags = [r["m"].rsplit("/", 1)[1][:-len(".done")] for r in markers.distinct().collect()]
-    return spark.read.parquet(*[f"{base}/quarantine/{t}" for t in tags]).select(*REJECT_COLUMNS)
+    tags = [n[:-len(".done")] for n in storage.list_names(spark, f"{base}/_progress") if n.endswith(".done")]
+    return _read_outcomes(spark, [f"{base}/files/{t}" for t in tags]) \
+        .where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
