@@ -362,3 +362,22 @@ def screening_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = _screening_run(spark, TB.table_path(tables_dir, "txn_lines"),
                             TB.table_path(tables_dir, "acct_lines"), out)
     return result.alerts
+
+
+# --- learned scoring ---------------------------------------------------------
+
+def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on stored transactions, save the model, score the delivered rows and write the scores."""
+    from txnsentry.operators import models as M
+    txn, acct = _store(spark, tables_dir)
+    out = new_work_dir(spark, "fraud-model")
+    model = M.train_fraud_model(txn, acct, TB.fraud_cases(spark, tables_dir))
+    model.write().save(f"{out}/model")
+    delivered = V.load_transactions(TB.txn_lines(spark, tables_dir))
+    M.score_transactions(model, delivered, txn, acct).write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def account_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from txnsentry.operators import models as M
+    return M.account_spend_clusters(*_store(spark, tables_dir))
