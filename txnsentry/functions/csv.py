@@ -30,13 +30,14 @@ def _clean_field(raw: Column) -> Column:
 def split_csv_line(line: Column) -> Column:
     """``array<string>`` of the trimmed fields of one line (a blank line has one '' field).
 
-    Lines without a quote take the cheap literal split; only quoted lines pay
-    for the quote-aware pattern.
+    Lines without a quote (nearly all) are split by one pattern that also eats
+    the spaces around each comma; only quoted lines pay for the quote-aware
+    split and a per-field unquoting step.
     """
     body = strip_one_cr(line)
-    pieces = F.when(F.instr(body, '"') > 0, F.split(body, _COMMA_OUTSIDE_QUOTES, -1)) \
-        .otherwise(F.split(body, ",", -1))
-    return F.transform(pieces, _clean_field)
+    quoted = F.transform(F.split(body, _COMMA_OUTSIDE_QUOTES, -1), _clean_field)
+    plain = F.split(F.trim(body), " *, *", -1)
+    return F.when(F.instr(body, '"') > 0, quoted).otherwise(plain)
 
 
 def field(fields: Column, position: int) -> Column:

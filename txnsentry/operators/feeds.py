@@ -16,7 +16,7 @@ def duplicate_transaction_keys(txn_lines: DataFrame) -> DataFrame:
     order = F.struct("landed_at", "file_name", "line_no")
     return (valid.groupBy("account_number", "tran_number")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.countDistinct("_fields").alias("distinct_contents"),
+                 F.countDistinct(F.to_json("_fields")).alias("distinct_contents"),
                  F.min_by("file_name", order).alias("first_file"),
                  F.max_by("file_name", order).alias("last_file"))
             .where(F.col("lines") >= 2))

@@ -25,8 +25,10 @@ TXN_REASONS = ["field_count", "too_long", "bad_integer", "bad_datetime", "bad_am
 ACCT_REASONS = ["field_count", "too_long", "bad_integer", "duplicate_key"]
 
 
-def _too_long(fields: Column) -> Column:
-    return F.exists(fields, lambda x: F.length(x) > C.MAX_TEXT)
+def _too_long(line: Column, fields: Column) -> Column:
+    """A field over the text limit; only lines longer than the limit can hold one."""
+    return F.when(F.length(line) > C.MAX_TEXT,
+                  F.exists(fields, lambda x: F.length(x) > C.MAX_TEXT)).otherwise(F.lit(False))
 
 
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -58,33 +60,43 @@ def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
 def transaction_checks(txn_lines: DataFrame) -> DataFrame:
     """Every non-header transaction line with its typed columns and ``_check`` (first failure).
 
-    Duplicate keys are not yet considered here.
+    Each field is converted once; a failed conversion is null, and the checks
+    read those nulls.  Duplicate keys are not yet considered here.
     """
     rows = transaction_fields(txn_lines)
     f = {i: F.col(f"f{i}") for i in range(1, 9)}
-    checks = [
-        ("field_count", F.col("n_fields") != 8),
-        ("too_long", _too_long(F.col("_fields"))),
-        ("bad_integer", ~(C.int_ok(f[1]) & C.int_ok(f[7]) & C.int_ok(f[8]))),
-        ("bad_datetime", C.parse_txn_datetime(f[2]).isNull()),
-        ("bad_amount", C.parse_amount(f[3]).isNull()),
-        ("bad_post_date", C.parse_post_date(f[4]).isNull()),
-        ("bad_descriptor", ~C.descriptor_ok(f[6])),
-    ]
-    return rows.select(
-        "file_name", "line_no", "line", "landed_at",
-        _first_reason(checks).alias("_check"),
-        C.parse_int(f[1]).cast("long").alias("account_number"),
+    typed = rows.select(
+        "file_name", "line_no", "line", "landed_at", "n_fields", "_fields",
+        _too_long(F.col("line"), F.col("_fields")).alias("_too_long"),
+        C.parse_int(f[1]).alias("_acct"),
         C.parse_txn_datetime(f[2]).alias("transaction_datetime"),
         C.parse_amount(f[3]).alias("transaction_amount"),
         C.transaction_type(f[3]).alias("transaction_type"),
         C.parse_post_date(f[4]).alias("post_date"),
         f[5].alias("merchant_number"),
+        C.descriptor_ok(f[6]).alias("_descriptor_ok"),
         C.merchant_name(f[6]).alias("merchant_name"),
         C.merchant_state(f[6]).alias("merchant_state"),
         C.parse_int(f[7]).alias("merchant_category"),
         C.parse_int(f[8]).alias("tran_number"),
-        F.col("_fields"),
+    )
+    checks = [
+        ("field_count", F.col("n_fields") != 8),
+        ("too_long", F.col("_too_long")),
+        ("bad_integer", F.col("_acct").isNull() | F.col("merchant_category").isNull()
+         | F.col("tran_number").isNull()),
+        ("bad_datetime", F.col("transaction_datetime").isNull()),
+        ("bad_amount", F.col("transaction_amount").isNull()),
+        ("bad_post_date", F.col("post_date").isNull()),
+        ("bad_descriptor", ~F.col("_descriptor_ok")),
+    ]
+    return typed.select(
+        "file_name", "line_no", "line", "landed_at",
+        _first_reason(checks).alias("_check"),
+        F.col("_acct").cast("long").alias("account_number"),
+        "transaction_datetime", "transaction_amount", "transaction_type", "post_date",
+        "merchant_number", "merchant_name", "merchant_state", "merchant_category", "tran_number",
+        "_fields",
     )
 
 
@@ -93,9 +105,17 @@ def classify_transaction_lines(txn_lines: DataFrame) -> DataFrame:
     return _mark_duplicates(transaction_checks(txn_lines), ["account_number", "tran_number"])
 
 
+def _valid_apart_from_repeats(classified: DataFrame) -> DataFrame:
+    # Filtering the classified lines (after the window) rather than the raw
+    # checks keeps the optimizer from pushing the check below the projection,
+    # where every field reference would re-run the line split.
+    reason = F.col("reject_reason")
+    return classified.where(reason.isNull() | (reason == "duplicate_key")).drop("reject_reason", "_check")
+
+
 def valid_transaction_lines(txn_lines: DataFrame) -> DataFrame:
     """Lines whose only possible fault is a repeated key (repeats kept)."""
-    return transaction_checks(txn_lines).where(F.col("_check").isNull())
+    return _valid_apart_from_repeats(classify_transaction_lines(txn_lines))
 
 
 def transaction_rejects(txn_lines: DataFrame) -> DataFrame:
@@ -118,19 +138,22 @@ def load_transactions(txn_lines: DataFrame) -> DataFrame:
 def account_checks(acct_lines: DataFrame) -> DataFrame:
     """Every non-header account line mapped to account columns, with ``_check``."""
     rows = account_fields(acct_lines)
-    checks = [
-        ("field_count", F.col("n_fields") != 12),
-        ("too_long", _too_long(F.col("_fields"))),
-        ("bad_integer", ~C.int_ok(F.col("account_number"))),
-    ]
-    return rows.select(
-        "file_name", "line_no", "line", "landed_at",
-        _first_reason(checks).alias("_check"),
+    typed = rows.select(
+        "file_name", "line_no", "line", "landed_at", "n_fields",
+        _too_long(F.col("line"), F.col("_fields")).alias("_too_long"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"),
         "street_address", "unit", "city", "state", "zip", "dob", "ssn",
         "email_address", "mobile_number",
         C.parse_int(F.col("account_number")).cast("long").alias("account_number"),
     )
+    checks = [
+        ("field_count", F.col("n_fields") != 12),
+        ("too_long", F.col("_too_long")),
+        ("bad_integer", F.col("account_number").isNull()),
+    ]
+    return typed.select("file_name", "line_no", "line", "landed_at", _first_reason(checks).alias("_check"),
+                        *[c for c in typed.columns if c not in
+                          ("file_name", "line_no", "line", "landed_at", "n_fields", "_too_long")])
 
 
 def classify_account_lines(acct_lines: DataFrame) -> DataFrame:
@@ -139,7 +162,7 @@ def classify_account_lines(acct_lines: DataFrame) -> DataFrame:
 
 def valid_account_lines(acct_lines: DataFrame) -> DataFrame:
     """Account lines valid apart from repeats, mapped to account columns."""
-    return account_checks(acct_lines).where(F.col("_check").isNull())
+    return _valid_apart_from_repeats(classify_account_lines(acct_lines))
 
 
 def account_rejects(acct_lines: DataFrame) -> DataFrame:
