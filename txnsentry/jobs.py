@@ -32,6 +32,14 @@ def _store(spark, d):
     return TB.txn_store(spark, d), TB.acct_store(spark, d)
 
 
+def _txn_lines(spark, d):
+    return LN.spread_for_parsing(TB.txn_lines(spark, d))
+
+
+def _acct_lines(spark, d):
+    return LN.spread_for_parsing(TB.acct_lines(spark, d))
+
+
 # --- the two rules -----------------------------------------------------------
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,32 +68,32 @@ def sigma_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw feeds ---------------------------------------------------------------
 
 def parse_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LN.parse_transaction_lines(TB.txn_lines(spark, tables_dir))
+    return LN.parse_transaction_lines(_txn_lines(spark, tables_dir))
 
 
 def parse_account_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LN.parse_account_lines(TB.acct_lines(spark, tables_dir))
+    return LN.parse_account_lines(_acct_lines(spark, tables_dir))
 
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.transaction_rejects(TB.txn_lines(spark, tables_dir))
+    return V.transaction_rejects(_txn_lines(spark, tables_dir))
 
 
 def account_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.account_rejects(TB.acct_lines(spark, tables_dir))
+    return V.account_rejects(_acct_lines(spark, tables_dir))
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed table and quarantine, then return the typed table."""
     out = new_work_dir(spark, "load-transactions")
-    result = L.load_transaction_table(TB.txn_lines(spark, tables_dir), f"{out}/transactions",
+    result = L.load_transaction_table(_txn_lines(spark, tables_dir), f"{out}/transactions",
                                       f"{out}/transactions_rejects")
     return spark.read.parquet(result.table)
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "load-accounts")
-    result = L.load_account_table(TB.acct_lines(spark, tables_dir), f"{out}/accounts",
+    result = L.load_account_table(_acct_lines(spark, tables_dir), f"{out}/accounts",
                                   f"{out}/accounts_rejects")
     return spark.read.parquet(result.table)
 
@@ -95,7 +103,7 @@ def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "append-transactions")
     TB.txn_store(spark, tables_dir).write.parquet(f"{out}/txn_store")
     stored = spark.read.parquet(f"{out}/txn_store")
-    new = L.append_transactions(TB.txn_lines(spark, tables_dir), stored)
+    new = L.append_transactions(_txn_lines(spark, tables_dir), stored)
     new.write.parquet(f"{out}/appended")
     L.append_rows(spark, spark.read.parquet(f"{out}/appended"), f"{out}/txn_store")
     return spark.read.parquet(f"{out}/appended")
@@ -105,7 +113,7 @@ def append_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "append-accounts")
     TB.acct_store(spark, tables_dir).write.parquet(f"{out}/acct_store")
     stored = spark.read.parquet(f"{out}/acct_store")
-    new = L.append_accounts(TB.acct_lines(spark, tables_dir), stored)
+    new = L.append_accounts(_acct_lines(spark, tables_dir), stored)
     new.write.parquet(f"{out}/appended")
     L.append_rows(spark, spark.read.parquet(f"{out}/appended"), f"{out}/acct_store")
     return spark.read.parquet(f"{out}/appended")
@@ -115,7 +123,7 @@ def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge into a copy of the account table, replacing it, and return the merged table."""
     out = new_work_dir(spark, "upsert-accounts")
     TB.acct_store(spark, tables_dir).write.parquet(f"{out}/acct_store")
-    merged = L.upsert_accounts(TB.acct_lines(spark, tables_dir), spark.read.parquet(f"{out}/acct_store"))
+    merged = L.upsert_accounts(_acct_lines(spark, tables_dir), spark.read.parquet(f"{out}/acct_store"))
     L.replace_table(spark, merged, f"{out}/acct_store")
     return spark.read.parquet(f"{out}/acct_store")
 
@@ -127,41 +135,41 @@ def resume_transaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_transaction_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.feeds import duplicate_transaction_keys as run
-    return run(TB.txn_lines(spark, tables_dir))
+    return run(_txn_lines(spark, tables_dir))
 
 
 def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.feeds import conflicting_redeliveries as run
-    return run(TB.txn_lines(spark, tables_dir), TB.txn_store(spark, tables_dir))
+    return run(_txn_lines(spark, tables_dir), TB.txn_store(spark, tables_dir))
 
 
 def load_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.feeds import load_quality_by_file as run
-    return run(TB.txn_lines(spark, tables_dir))
+    return run(_txn_lines(spark, tables_dir))
 
 
 def late_arriving_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.feeds import late_arriving_transactions as run
-    return run(TB.txn_lines(spark, tables_dir))
+    return run(_txn_lines(spark, tables_dir))
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.feeds import resent_files as run
-    return run(TB.txn_lines(spark, tables_dir))
+    return run(_txn_lines(spark, tables_dir))
 
 
 # --- account versions --------------------------------------------------------
 
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "account-history")
-    H.account_history(TB.acct_store(spark, tables_dir), TB.acct_lines(spark, tables_dir)) \
+    H.account_history(TB.acct_store(spark, tables_dir), _acct_lines(spark, tables_dir)) \
         .write.parquet(f"{out}/account_history")
     return spark.read.parquet(f"{out}/account_history")
 
 
 def location_mismatches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = H.account_history(TB.acct_store(spark, tables_dir), TB.acct_lines(spark, tables_dir))
-    return H.location_mismatches_asof(TB.txn_lines(spark, tables_dir), history)
+    history = H.account_history(TB.acct_store(spark, tables_dir), _acct_lines(spark, tables_dir))
+    return H.location_mismatches_asof(_txn_lines(spark, tables_dir), history)
 
 
 # --- reports over the stored tables ------------------------------------------
@@ -312,13 +320,13 @@ def weekly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rescreen_touched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.incremental import rescreen_touched_accounts as run
     txn, acct = _store(spark, tables_dir)
-    return run(TB.txn_lines(spark, tables_dir), txn, acct)
+    return run(_txn_lines(spark, tables_dir), txn, acct)
 
 
 def alert_changes_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators.incremental import alert_changes_after_append as run
     txn, acct = _store(spark, tables_dir)
-    return run(TB.txn_lines(spark, tables_dir), txn, acct)
+    return run(_txn_lines(spark, tables_dir), txn, acct)
 
 
 # --- reports and the whole run -----------------------------------------------
@@ -373,7 +381,7 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "fraud-model")
     model = M.train_fraud_model(txn, acct, TB.fraud_cases(spark, tables_dir))
     model.write().save(f"{out}/model")
-    delivered = V.load_transactions(TB.txn_lines(spark, tables_dir))
+    delivered = V.load_transactions(_txn_lines(spark, tables_dir))
     M.score_transactions(model, delivered, txn, acct).write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 

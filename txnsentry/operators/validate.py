@@ -177,6 +177,23 @@ def load_accounts(acct_lines: DataFrame) -> DataFrame:
         .select(*ACCOUNT_COLUMNS)
 
 
+def reject_known_keys(classified: DataFrame, accepted_before: DataFrame, key: list[str]) -> DataFrame:
+    """Mark lines whose key an earlier load already accepted as 'duplicate_key'.
+
+    ``accepted_before`` (the growing history) is first reduced to the keys of
+    this step with a semi-join, where this step's keys are the small side
+    (broadcast when their measured size allows, and a runtime Bloom filter
+    on the history scan); only those hits are joined back to the lines.
+    """
+    step_keys = classified.where(F.col("reject_reason").isNull()).select(*key)
+    # Accepted keys are unique across earlier loads, so the hits are too.
+    hits = accepted_before.select(*key).join(step_keys, key, "left_semi").withColumn("_known", F.lit(True))
+    return classified.join(hits, key, "left").withColumn(
+        "reject_reason",
+        F.when(F.col("reject_reason").isNull() & F.col("_known").isNotNull(), F.lit("duplicate_key"))
+        .otherwise(F.col("reject_reason"))).drop("_known")
+
+
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Number of rejected lines per reason."""
     return rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))

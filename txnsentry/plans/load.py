@@ -143,14 +143,12 @@ def resume_transaction_load(txn_lines: DataFrame, base: str, stop_after: int | N
         if stop_after is not None and done_in_call >= stop_after:
             break
         classified = V.classify_transaction_lines(txn_lines.where(F.col("file_name") == name))
+        step = classified.persist(StorageLevel.MEMORY_AND_DISK)
         if finished:
-            known = _read_outcomes(spark, finished).where(F.col("reject_reason").isNull()) \
-                .select(*TRANSACTION_KEY, F.lit(True).alias("_known"))
-            classified = classified.join(known, TRANSACTION_KEY, "left").withColumn(
-                "reject_reason",
-                F.when(F.col("reject_reason").isNull() & F.col("_known").isNotNull(), F.lit("duplicate_key"))
-                .otherwise(F.col("reject_reason")))
+            accepted = _read_outcomes(spark, finished).where(F.col("reject_reason").isNull())
+            classified = V.reject_known_keys(step, accepted, TRANSACTION_KEY)
         classified.select(*_OUTCOME_COLUMNS).write.mode("overwrite").parquet(out_dir)
+        step.unpersist()
         storage.touch(spark, marker)
         finished.append(out_dir)
         done_in_call += 1
