@@ -76,7 +76,10 @@ def parse_account_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.transaction_rejects(_txn_lines(spark, tables_dir))
+    """Write the quarantine (with counts per reason) and return it."""
+    out = new_work_dir(spark, "transaction-rejects")
+    L.quarantine_transaction_lines(_txn_lines(spark, tables_dir), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def account_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,26 +89,24 @@ def account_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed table and quarantine, then return the typed table."""
     out = new_work_dir(spark, "load-transactions")
-    result = L.load_transaction_table(_txn_lines(spark, tables_dir), f"{out}/transactions",
+    result = L.load_transactions_from(spark, TB.table_path(tables_dir, "txn_lines"), f"{out}/transactions",
                                       f"{out}/transactions_rejects")
     return spark.read.parquet(result.table)
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "load-accounts")
-    result = L.load_account_table(_acct_lines(spark, tables_dir), f"{out}/accounts",
+    result = L.load_accounts_from(spark, TB.table_path(tables_dir, "acct_lines"), f"{out}/accounts",
                                   f"{out}/accounts_rejects")
     return spark.read.parquet(result.table)
 
 
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the store, append the new rows to the copy, return the appended rows."""
+    """Copy the store, append the delivery to the copy (rejects quarantined), return the appended rows."""
     out = new_work_dir(spark, "append-transactions")
     TB.txn_store(spark, tables_dir).write.parquet(f"{out}/txn_store")
-    stored = spark.read.parquet(f"{out}/txn_store")
-    new = L.append_transactions(_txn_lines(spark, tables_dir), stored)
-    new.write.parquet(f"{out}/appended")
-    L.append_rows(spark, spark.read.parquet(f"{out}/appended"), f"{out}/txn_store")
+    L.append_delivery(spark, _txn_lines(spark, tables_dir), f"{out}/txn_store", f"{out}/quarantine",
+                      f"{out}/appended")
     return spark.read.parquet(f"{out}/appended")
 
 
@@ -318,9 +319,21 @@ def weekly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescreen_touched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from txnsentry.operators.incremental import rescreen_touched_accounts as run
+    """On copies of the store and of its alerts: append the delivery, replace touched accounts' alerts.
+
+    Returns the new alerts of the touched accounts.
+    """
+    from txnsentry.plans.rescreen import rescreen_after_delivery
     txn, acct = _store(spark, tables_dir)
-    return run(_txn_lines(spark, tables_dir), txn, acct)
+    out = new_work_dir(spark, "rescreen")
+    txn.write.parquet(f"{out}/txn_store")
+    R.amount_outliers(txn, acct).write.parquet(f"{out}/alerts")
+    rescreen_after_delivery(spark, _txn_lines(spark, tables_dir), f"{out}/txn_store", acct,
+                            f"{out}/alerts", f"{out}/work")
+    touched = spark.read.parquet(f"{out}/work/appended").select(
+        F.col("account_number").alias("AccountNumber")).distinct()
+    alerts = spark.read.parquet(f"{out}/alerts")
+    return alerts.join(touched, "AccountNumber", "left_semi").select(*R.AMOUNT_COLUMNS)
 
 
 def alert_changes_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:

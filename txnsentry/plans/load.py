@@ -174,3 +174,43 @@ def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     tags = [n[:-len(".done")] for n in storage.list_names(spark, f"{base}/_progress") if n.endswith(".done")]
     return _read_outcomes(spark, [f"{base}/files/{t}" for t in tags]) \
         .where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def load_transactions_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
+    """Load a stored line table by path; fails before writing when the input is missing."""
+    storage.require_inputs(spark, lines_path)
+    return load_transaction_table(spark.read.parquet(lines_path), table, quarantine)
+
+
+def load_accounts_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
+    storage.require_inputs(spark, lines_path)
+    return load_account_table(spark.read.parquet(lines_path), table, quarantine)
+
+
+def quarantine_transaction_lines(txn_lines: DataFrame, quarantine: str) -> dict[str, int]:
+    """Write the rejected lines with their reason; return the count per reason."""
+    V.transaction_rejects(txn_lines).write.mode("errorifexists").parquet(quarantine)
+    spark = txn_lines.sparkSession
+    return {r["reject_reason"]: r["lines"] for r in V.reject_counts(spark.read.parquet(quarantine)).collect()}
+
+
+def append_delivery(spark: SparkSession, txn_lines: DataFrame, store_path: str, quarantine: str,
+                    staging: str) -> LoadResult:
+    """Append a delivery's new transactions to the stored table and quarantine its rejects.
+
+    The new rows (keys the store does not hold) are staged first, so the store
+    is never read while it is being appended to; the count of rows added is
+    taken while appending.
+    """
+    classified = V.classify_transaction_lines(txn_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_rows(V.accepted_transactions(classified), spark.read.parquet(store_path), TRANSACTION_KEY) \
+            .write.mode("errorifexists").parquet(staging)
+        classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS) \
+            .write.mode("errorifexists").parquet(quarantine)
+    finally:
+        classified.unpersist()
+    added = append_rows(spark, spark.read.parquet(staging), store_path)
+    counts = V.reject_counts(spark.read.parquet(quarantine)).collect()
+    return LoadResult(store_path, quarantine, rows_added=added,
+                      rejects_by_reason={r["reject_reason"]: r["lines"] for r in counts})
