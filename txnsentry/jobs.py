@@ -402,3 +402,11 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txnsentry.operators import models as M
     return M.account_spend_clusters(*_store(spark, tables_dir))
+
+
+def home_state_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.home_state_alert_rates(*_store(spark, tables_dir))
+
+
+def merchant_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.merchant_state_history(TB.txn_store(spark, tables_dir))

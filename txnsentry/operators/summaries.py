@@ -473,3 +473,29 @@ WITH t AS (SELECT merchant_number FROM txn_store WHERE merchant_number IS NOT NU
 SELECT merchant_number, count(*) AS txns FROM t GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)
 """
+
+
+def merchant_state_history(txn: DataFrame) -> DataFrame:
+    """First and last sighting of each merchant number in each (normalised) state.
+
+    A merchant number seen in several states, especially recently, is a lead
+    for skimming or counterfeit merchant accounts.  ``states_seen`` repeats
+    the merchant's number of distinct states on each of its rows.
+    """
+    rows = txn.where(F.col("merchant_number").isNotNull() & F.col("transaction_datetime").isNotNull())
+    per_state = rows.groupBy("merchant_number", normalized_state(F.col("merchant_state")).alias("state")).agg(
+        F.min("transaction_datetime").alias("first_seen"), F.max("transaction_datetime").alias("last_seen"),
+        F.count(F.lit(1)).alias("txns"), F.countDistinct("account_number").alias("accounts"))
+    states = per_state.groupBy("merchant_number").agg(F.count(F.lit(1)).alias("states_seen"))
+    return per_state.join(states, "merchant_number")
+
+
+MERCHANT_STATE_HISTORY_SQL = """
+WITH p AS (SELECT merchant_number, upper(trim(merchant_state, ' ')) AS state,
+                  min(transaction_datetime) AS first_seen, max(transaction_datetime) AS last_seen,
+                  count(*) AS txns, count(DISTINCT account_number) AS accounts
+           FROM txn_store WHERE merchant_number IS NOT NULL AND transaction_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT p.merchant_number, p.state, p.first_seen, p.last_seen, p.txns, p.accounts,
+       count(*) OVER (PARTITION BY p.merchant_number) AS states_seen
+FROM p
+"""

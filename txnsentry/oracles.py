@@ -46,4 +46,6 @@ ORACLE_SQL = {
     "top_merchants_by_alerts": alerts.TOP_MERCHANTS_BY_ALERTS_SQL,
     "alert_case_precision": alerts.ALERT_CASE_PRECISION_SQL,
     "weekly_alert_counts": alerts.WEEKLY_ALERT_COUNTS_SQL,
+    "home_state_alert_rates": alerts.HOME_STATE_ALERT_RATES_SQL,
+    "merchant_state_history": summaries.MERCHANT_STATE_HISTORY_SQL,
 }
