@@ -19,6 +19,7 @@ from txnsentry.plans import storage
 from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, REJECT_COLUMNS, TRANSACTION_COLUMNS,
                                TRANSACTION_KEY, TRANSACTION_SCHEMA)
 from txnsentry.session import new_work_dir
+from txnsentry.sources.lines import spread_for_parsing
 
 
 @dataclass
@@ -179,12 +180,12 @@ def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def load_transactions_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     """Load a stored line table by path; fails before writing when the input is missing."""
     storage.require_inputs(spark, lines_path)
-    return load_transaction_table(spark.read.parquet(lines_path), table, quarantine)
+    return load_transaction_table(spread_for_parsing(spark.read.parquet(lines_path)), table, quarantine)
 
 
 def load_accounts_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     storage.require_inputs(spark, lines_path)
-    return load_account_table(spark.read.parquet(lines_path), table, quarantine)
+    return load_account_table(spread_for_parsing(spark.read.parquet(lines_path)), table, quarantine)
 
 
 def quarantine_transaction_lines(txn_lines: DataFrame, quarantine: str) -> dict[str, int]:

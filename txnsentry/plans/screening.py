@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnsentry.operators.rules import amount_outliers, location_mismatches
 from txnsentry.plans import storage
 from txnsentry.plans.load import LoadResult, load_account_table, load_transaction_table
+from txnsentry.sources.lines import spread_for_parsing
 from txnsentry.sinks.report import amount_report_lines, location_report_lines, write_report
 
 
@@ -32,8 +33,8 @@ def screening_run(spark: SparkSession, txn_lines_path: str, acct_lines_path: str
     has one row per rule and flagged transaction.
     """
     storage.require_inputs(spark, txn_lines_path, acct_lines_path)
-    txn_lines = spark.read.parquet(txn_lines_path)
-    acct_lines = spark.read.parquet(acct_lines_path)
+    txn_lines = spread_for_parsing(spark.read.parquet(txn_lines_path))
+    acct_lines = spread_for_parsing(spark.read.parquet(acct_lines_path))
     txn_load = load_transaction_table(txn_lines, f"{out_dir}/transactions", f"{out_dir}/transactions_rejects")
     acct_load = load_account_table(acct_lines, f"{out_dir}/accounts", f"{out_dir}/accounts_rejects")
     txn = spark.read.parquet(txn_load.table)
