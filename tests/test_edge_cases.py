@@ -10,7 +10,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Row
 
 from txnsentry.operators import rules as R
 from txnsentry.operators import validate as V
