@@ -5,10 +5,9 @@ first reason that applies.  A valid line whose key was already taken by an
 earlier valid line (by ``landed_at``, ``file_name``, ``line_no``) is rejected
 as ``duplicate_key``; an invalid line never claims a key.
 
-De-duplication is one window over the key.  Keys are account *and*
-transaction number, so a busy account does not concentrate rows in one task;
-invalid lines are spread by a hash of their position instead of all sharing a
-null key.
+De-duplication is an aggregate of the earliest valid line per key joined
+back to the lines, so neither a busy account nor a key delivered very many
+times concentrates rows in one task.
 """
 
 from __future__ import annotations
@@ -41,20 +40,30 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
 def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
     """Add ``reject_reason``: the first check failure, else 'duplicate_key' for later copies.
 
-    The window partitions valid lines by their key; invalid lines (which claim
-    no key) are partitioned by a hash of their position so they spread evenly.
+    The earliest valid line of each key is found with an aggregate (combined
+    map-side, so a key with very many copies never gathers them in one task)
+    and joined back on the key; adaptive execution splits the join partition
+    of a key with very many copies.  Invalid lines claim no key.
+
+    The join runs on the key with nulls replaced by a sentinel: the optimizer
+    then has no "key is not null" filter to push below the parsing projection,
+    where it would parse every line a second time.
     """
     valid = F.col("_check").isNull()
-    spread = F.xxhash64("file_name", "line_no")
-    part_cols = [valid.alias("_pk_valid")] + [
-        F.when(valid, F.col(k).cast("long")).otherwise(spread if i == 0 else F.lit(None))
-        .alias(f"_pk{i}") for i, k in enumerate(key)]
-    part_names = ["_pk_valid"] + [f"_pk{i}" for i in range(len(key))]
-    staged = checked.select("*", *part_cols)
-    window = Window.partitionBy(*part_names).orderBy(*DELIVERY_ORDER)
-    reason = F.coalesce(F.col("_check"),
-                        F.when(F.row_number().over(window) > 1, F.lit("duplicate_key")))
-    return staged.withColumn("reject_reason", reason).drop(*part_names)
+    order = F.struct(*DELIVERY_ORDER)
+    join_key = [f"_jk{i}" for i in range(len(key))]
+    keyed = checked.select("*", *[F.coalesce(F.col(k).cast("long"), F.lit(_NO_KEY)).alias(j)
+                                  for k, j in zip(key, join_key)])
+    firsts = keyed.groupBy(*join_key).agg(F.min(F.when(valid, order)).alias("_first")) \
+        .where(F.col("_first").isNotNull())
+    marked = keyed.join(firsts, join_key, "left")
+    later_copy = valid & (order != F.col("_first"))
+    reason = F.coalesce(F.col("_check"), F.when(later_copy, F.lit("duplicate_key")))
+    return marked.withColumn("reject_reason", reason).drop("_first", *join_key)
+
+
+# Stands in for a missing key; valid lines always have their key.
+_NO_KEY = -(2 ** 63)
 
 
 def transaction_checks(txn_lines: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def classify_transaction_lines(txn_lines: DataFrame) -> DataFrame:
 
 
 def _valid_apart_from_repeats(classified: DataFrame) -> DataFrame:
-    # Filtering the classified lines (after the window) rather than the raw
+    # Filtering the classified lines (after the join) rather than the raw
     # checks keeps the optimizer from pushing the check below the projection,
     # where every field reference would re-run the line split.
     reason = F.col("reject_reason")
