@@ -42,7 +42,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["running_net_flow", "prior_baseline_outliers", "impossible_travel",
-                                  "velocity_bursts"])
+                                  "velocity_bursts", "location_mismatches_asof"])
 def test_row_level_windows_are_split_below_the_account(spark, sf001, name):
     """Row-level windows partition by account and a time bucket, never by account alone."""
     plan = plan_text(getattr(jobs, name)(spark, sf001))
@@ -50,7 +50,7 @@ def test_row_level_windows_are_split_below_the_account(spark, sf001, name):
     assert windows
     for line in windows:
         partition = line.rsplit("[", 2)[-2]
-        over_buckets = "_b_" in line or "_last" in line
+        over_buckets = "_b_" in line or "_edge" in line
         # Either the window is split by time bucket, or it runs over the small
         # per-(account, bucket) aggregate rather than over transactions.
         assert "_bucket" in partition or over_buckets, line

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.functions.text import differs_ci_ai
 from txnsentry.operators import validate as V
+from txnsentry.operators.ordered import neighbour, prefix_sums
 from txnsentry.schemas import ACCOUNT_COLUMNS
 
 HISTORY_COLUMNS = ["name", "street_address", "city", "state", "zip"]
@@ -18,8 +19,12 @@ def account_history(acct_store: DataFrame, acct_lines: DataFrame) -> DataFrame:
     A delivered valid line starts a new version when any mapped column differs
     (null-safe) from the version before it; identical re-sends add nothing.
     ``valid_from`` is null for the stored row, else the line's ``landed_at``;
-    ``valid_to`` is the next version's ``valid_from``.  The windows partition
-    by account, whose re-deliveries are few.
+    ``valid_to`` is the next version's ``valid_from``.
+
+    Candidates are ordered per account and split into landing-day buckets, so
+    an account delivered very many times is never gathered in one task: the
+    previous candidate, the version count and the next version are each found
+    within a bucket plus one carried row per bucket.
     """
     cols = [c for c in ACCOUNT_COLUMNS if c != "account_number"]
     stored = acct_store.select(
@@ -29,18 +34,19 @@ def account_history(acct_store: DataFrame, acct_lines: DataFrame) -> DataFrame:
     delivered = V.valid_account_lines(acct_lines).select(
         "account_number", *cols, F.col("landed_at").alias("valid_from"),
         F.lit(1).alias("_src"), "file_name", "line_no")
-    candidates = stored.unionByName(delivered)
-    order = Window.partitionBy("account_number").orderBy("_src", "valid_from", "file_name", "line_no")
-    previous = F.lag(F.struct(*cols)).over(order)
-    changed = previous.isNull() | ~previous.eqNullSafe(F.struct(*cols))
-    versions = candidates.withColumn("_changed", changed).where("_changed")
-    numbered = Window.partitionBy("account_number").orderBy("_src", "valid_from", "file_name", "line_no")
-    return versions.select(
-        "account_number",
-        F.row_number().over(numbered).cast("int").alias("version"),
-        "valid_from",
-        F.lead("valid_from").over(numbered).alias("valid_to"),
-        F.lead(F.lit(1)).over(numbered).isNull().alias("is_current"),
+    order = ["_src", "valid_from", "file_name", "line_no"]
+    candidates = stored.unionByName(delivered).select(
+        "*", F.struct(*cols).alias("_content"),
+        F.coalesce(F.to_date("valid_from"), F.lit("0001-01-01").cast("date")).alias("_bucket"))
+    with_prev = neighbour(candidates, "_content", order=order)
+    versions = with_prev.where(F.col("_neighbour").isNull() | ~F.col("_neighbour").eqNullSafe(F.col("_content"))) \
+        .drop("_neighbour")
+    numbered = prefix_sums(versions, {"version": F.lit(1)}, inclusive=True, order=order)
+    with_next = neighbour(numbered, "valid_from", following=True, order=order)
+    return with_next.select(
+        "account_number", F.col("version").cast("int").alias("version"), "valid_from",
+        F.col("_neighbour").alias("valid_to"),
+        F.col("_neighbour").isNull().alias("is_current"),
         *HISTORY_COLUMNS)
 
 
