@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.functions.text import differs_ci_ai
 from txnsentry.operators import validate as V
-from txnsentry.operators.ordered import neighbour, prefix_sums
+from txnsentry.operators.ordered import latest_known, neighbour, prefix_sums
 from txnsentry.schemas import ACCOUNT_COLUMNS
 
 HISTORY_COLUMNS = ["name", "street_address", "city", "state", "zip"]
@@ -53,16 +53,27 @@ def account_history(acct_store: DataFrame, acct_lines: DataFrame) -> DataFrame:
 def location_mismatches_asof(txn_lines: DataFrame, history: DataFrame) -> DataFrame:
     """Location rule against the account version valid when each transaction landed.
 
-    Versions join on account (few per account) and the validity interval is a
-    filter on that equi-join.
+    Versions and arrivals form one timeline per account (a version counts from
+    its ``valid_from``, before arrivals at the same instant; the stored
+    version from the start).  Each arrival takes the latest version at or
+    before it -- an as-of lookup that never pairs an arrival with every
+    version of its account.  Arrivals with no version yet are dropped.
     """
     arrivals = V.accepted_transactions(V.classify_transaction_lines(txn_lines), ["landed_at"]) \
-        .select("account_number", "tran_number", "merchant_state", "landed_at")
-    versions = history.select("account_number", "version", "valid_from", "valid_to", "state")
-    valid_then = ((F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("landed_at")))
-                  & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("landed_at"))))
-    return (arrivals.join(versions, "account_number").where(valid_then)
-            .where(differs_ci_ai(F.col("merchant_state"), F.col("state")))
+        .select("account_number", F.col("landed_at").alias("_time"), F.lit(1).alias("_kind"),
+                F.lit(None).cast("int").alias("_version"), "tran_number", "merchant_state",
+                F.lit(None).cast("struct<version:int,state:string>").alias("_state"))
+    versions = history.select(
+        "account_number", F.col("valid_from").alias("_time"), F.lit(0).alias("_kind"),
+        F.col("version").alias("_version"), F.lit(None).cast("int").alias("tran_number"),
+        F.lit(None).cast("string").alias("merchant_state"),
+        F.struct(F.col("version").cast("int").alias("version"), "state").alias("_state"))
+    timeline = arrivals.unionByName(versions).withColumn(
+        "_bucket", F.coalesce(F.to_date("_time"), F.lit("0001-01-01").cast("date")))
+    known = latest_known(timeline, "_state", order=["_time", "_kind", "_version"])
+    matched = known.where((F.col("_kind") == 1) & F.col("_known").isNotNull())
+    return (matched.where(differs_ci_ai(F.col("merchant_state"), F.col("_known.state")))
             .select(F.col("account_number").alias("AccountNumber"),
-                    F.col("tran_number").alias("TransactionNumber"), "version",
-                    F.col("state").alias("ExpectedState"), F.col("merchant_state").alias("ActualState")))
+                    F.col("tran_number").alias("TransactionNumber"),
+                    F.col("_known.version").alias("version"),
+                    F.col("_known.state").alias("ExpectedState"), F.col("merchant_state").alias("ActualState")))
