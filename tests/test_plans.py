@@ -42,7 +42,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["running_net_flow", "prior_baseline_outliers", "impossible_travel",
-                                  "velocity_bursts", "location_mismatches_asof"])
+                                  "velocity_bursts", "location_mismatches_asof", "amount_percentile_rank"])
 def test_row_level_windows_are_split_below_the_account(spark, sf001, name):
     """Row-level windows partition by account and a time bucket, never by account alone."""
     plan = plan_text(getattr(jobs, name)(spark, sf001))

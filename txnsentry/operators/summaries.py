@@ -220,24 +220,26 @@ def median_debit_by_account(txn: DataFrame) -> DataFrame:
                     "max_debit", "min_debit"))
 
 
-def amount_percentile_rank(txn: DataFrame) -> DataFrame:
+def amount_percentile_rank(txn: DataFrame, bucket_cents: int = 1000) -> DataFrame:
     """Percentile rank of each debit among its account's debits.
 
-    Ranks come from counts per (account, amount), so the ordered window runs
-    over distinct amounts, not over every debit of a busy account.
+    Ranks come from counts per (account, amount): the number of smaller debits
+    is a running sum over the account's distinct amounts, split into amount
+    ranges of ``bucket_cents`` so even a very busy account is spread over many
+    tasks.
     """
+    from txnsentry.operators.ordered import prefix_sums
     debits = txn.where(is_debit()).select("account_number", "tran_number", "transaction_amount")
-    per_amount = debits.groupBy("account_number", "transaction_amount").agg(F.count(F.lit(1)).alias("c"))
-    by_amount = Window.partitionBy("account_number").orderBy("transaction_amount")
-    whole = Window.partitionBy("account_number")
-    ranks = per_amount.select(
-        "account_number", "transaction_amount",
-        (F.sum("c").over(by_amount.rowsBetween(Window.unboundedPreceding, -1))).alias("smaller"),
-        F.sum("c").over(whole).alias("n"))
-    pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(
-        F.coalesce(F.col("smaller"), F.lit(0)).cast("double") / (F.col("n") - 1))
-    return debits.join(ranks, ["account_number", "transaction_amount"]) \
-        .select("account_number", "tran_number", "transaction_amount", pct.alias("pct"))
+    per_amount = debits.groupBy("account_number", "transaction_amount").agg(F.count(F.lit(1)).alias("c")) \
+        .withColumn("_bucket", F.floor(cents(F.col("transaction_amount")) / bucket_cents))
+    ranks = prefix_sums(per_amount, {"smaller": F.col("c")}, inclusive=False,
+                        order=["transaction_amount"])
+    totals = debits.groupBy("account_number").agg(F.count(F.lit(1)).alias("n"))
+    pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("smaller").cast("double") / (F.col("n") - 1))
+    return (debits.join(ranks.select("account_number", "transaction_amount", "smaller"),
+                        ["account_number", "transaction_amount"])
+            .join(totals, "account_number")
+            .select("account_number", "tran_number", "transaction_amount", pct.alias("pct")))
 
 
 def peer_category_outliers(txn: DataFrame, k: float = 3.0) -> DataFrame:
