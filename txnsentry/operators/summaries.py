@@ -275,10 +275,17 @@ def heavy_hitter_merchants(txn: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("txns") >= total * F.lit(share))
 
 
-def approx_distinct_merchants(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct merchant numbers per account (mergeable sketches)."""
-    return txn.groupBy("account_number").agg(
-        F.approx_count_distinct("merchant_number", rsd).cast("long").alias("merchants"))
+def approx_distinct_merchants(txn: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Distinct merchant numbers per account from mergeable HLL sketches (Apache DataSketches).
+
+    A sketch holds small sets as a list of hashed coupons (exact in practice)
+    and switches to 2^``lg_config_k`` registers for large ones (about 1.6%
+    relative error at 12).  Sketches combine map-side, and merging the same
+    rows again leaves an estimate unchanged.
+    """
+    sketch = F.hll_sketch_agg(F.col("merchant_number"), lg_config_k)
+    return txn.groupBy("account_number").agg(sketch.alias("_sketch")).select(
+        "account_number", F.hll_sketch_estimate("_sketch").cast("long").alias("merchants"))
 
 
 def approx_category_quantiles(txn: DataFrame, accuracy: int = 10_000) -> DataFrame:
