@@ -43,35 +43,42 @@ def _acct_lines(spark, d):
 # --- the two rules -----------------------------------------------------------
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount rule: transactions more than two population deviations from their account's debit mean."""
     txn, acct = _store(spark, tables_dir)
     return R.amount_outliers(txn, acct)
 
 
 def location_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location rule: transactions whose merchant state differs from the holder's home state."""
     txn, acct = _store(spark, tables_dir)
     return R.location_mismatches(txn, acct)
 
 
 def location_mismatch_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location rule reported with the merchant's state and the amount."""
     txn, acct = _store(spark, tables_dir)
     return R.location_mismatch_amounts(txn, acct)
 
 
 def account_debit_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account debit count, exact sum, mean and population deviation (the amount rule's baseline)."""
     return B.account_debit_baseline(TB.txn_store(spark, tables_dir))
 
 
 def sigma_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount-rule flag counts at multipliers 1.5, 2, 2.5 and 3, to help choose the threshold."""
     return R.sigma_sweep(TB.txn_store(spark, tables_dir))
 
 
 # --- raw feeds ---------------------------------------------------------------
 
 def parse_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional text fields of every non-header transaction line."""
     return LN.parse_transaction_lines(_txn_lines(spark, tables_dir))
 
 
 def parse_account_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve positional text fields of every non-header account line."""
     return LN.parse_account_lines(_acct_lines(spark, tables_dir))
 
 
@@ -83,6 +90,7 @@ def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected account lines with the first reason that applies."""
     return V.account_rejects(_acct_lines(spark, tables_dir))
 
 
@@ -95,6 +103,7 @@ def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed account table (first delivered valid line per account) and its quarantine."""
     out = new_work_dir(spark, "load-accounts")
     result = L.load_accounts_from(spark, TB.table_path(tables_dir, "acct_lines"), f"{out}/accounts",
                                   f"{out}/accounts_rejects")
@@ -111,6 +120,7 @@ def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the account table, append newly delivered accounts to the copy, return the appended rows."""
     out = new_work_dir(spark, "append-accounts")
     TB.acct_store(spark, tables_dir).write.parquet(f"{out}/acct_store")
     stored = spark.read.parquet(f"{out}/acct_store")
@@ -130,31 +140,37 @@ def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_transaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the transaction files one at a time with durable progress, restartable without loss or double rows."""
     out = new_work_dir(spark, "resume-load")
     return L.resume_transaction_load(TB.txn_lines(spark, tables_dir), out)
 
 
 def duplicate_transaction_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys delivered on two or more valid lines, and whether the copies agree."""
     from txnsentry.operators.feeds import duplicate_transaction_keys as run
     return run(_txn_lines(spark, tables_dir))
 
 
 def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered transactions whose key is already stored with other values."""
     from txnsentry.operators.feeds import conflicting_redeliveries as run
     return run(_txn_lines(spark, tables_dir), TB.txn_store(spark, tables_dir))
 
 
 def load_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: header, accepted and rejected-by-reason line counts."""
     from txnsentry.operators.feeds import load_quality_by_file as run
     return run(_txn_lines(spark, tables_dir))
 
 
 def late_arriving_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded transactions that landed more than three days after they happened."""
     from txnsentry.operators.feeds import late_arriving_transactions as run
     return run(_txn_lines(spark, tables_dir))
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction files delivered again under another name."""
     from txnsentry.operators.feeds import resent_files as run
     return run(_txn_lines(spark, tables_dir))
 
@@ -162,6 +178,7 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- account versions --------------------------------------------------------
 
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every version of each account's details over time."""
     out = new_work_dir(spark, "account-history")
     H.account_history(TB.acct_store(spark, tables_dir), _acct_lines(spark, tables_dir)) \
         .write.parquet(f"{out}/account_history")
@@ -169,6 +186,7 @@ def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_mismatches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location rule against the home state valid when each transaction landed."""
     history = H.account_history(TB.acct_store(spark, tables_dir), _acct_lines(spark, tables_dir))
     return H.location_mismatches_asof(_txn_lines(spark, tables_dir), history)
 
@@ -176,145 +194,180 @@ def location_mismatches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports over the stored tables ------------------------------------------
 
 def top_accounts_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred accounts with the largest total debits."""
     return S.top_accounts_by_spend(*_store(spark, tables_dir))
 
 
 def deposit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits per account: count, exact sum, first and last time."""
     return S.deposit_summary(TB.txn_store(spark, tables_dir))
 
 
 def daily_account_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily debit count and exact total per account."""
     return S.daily_account_spend(TB.txn_store(spark, tables_dir))
 
 
 def monthly_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per merchant category, debits and deposits apart."""
     return S.monthly_category_spend(TB.txn_store(spark, tables_dir))
 
 
 def state_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending by merchant state, states normalised for case and padding."""
     return S.state_spend_summary(TB.txn_store(spark, tables_dir))
 
 
 def posting_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between transaction and posting."""
     return S.posting_lag_distribution(TB.txn_store(spark, tables_dir))
 
 
 def merchant_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant dimension: usual name and category, volume and reach per merchant number."""
     return S.merchant_catalog(TB.txn_store(spark, tables_dir))
 
 
 def account_merchant_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account first used each merchant."""
     return S.account_merchant_first_seen(TB.txn_store(spark, tables_dir))
 
 
 def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts without a transaction in the 90 days before the latest one."""
     return S.dormant_accounts(*_store(spark, tables_dir))
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions whose account has no account row (both rules drop them)."""
     return S.orphan_transactions(*_store(spark, tables_dir))
 
 
 def accounts_without_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts the amount rule can never score because they have no debits."""
     return S.accounts_without_debits(*_store(spark, tables_dir))
 
 
 def account_state_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose home state is missing, empty or not two upper-case letters."""
     return S.account_state_issues(TB.acct_store(spark, tables_dir))
 
 
 def odd_merchant_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant states that are not two upper-case letters."""
     return S.odd_merchant_states(TB.txn_store(spark, tables_dir))
 
 
 def duplicate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical purchases recorded under several transaction numbers."""
     return S.duplicate_charges(TB.txn_store(spark, tables_dir))
 
 
 def fraud_case_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current status per reported transaction."""
     return S.fraud_case_status(TB.fraud_cases(spark, tables_dir))
 
 
 def merchant_mismatch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant number, the share of transactions outside the holder's home state."""
     return S.merchant_mismatch_rate(*_store(spark, tables_dir))
 
 
 def amount_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction's distance from its account's debit mean in population deviations."""
     return S.amount_zscores(TB.txn_store(spark, tables_dir))
 
 
 def median_debit_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median, largest and smallest debit per account."""
     return S.median_debit_by_account(TB.txn_store(spark, tables_dir))
 
 
 def amount_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile rank of each debit among its account's debits."""
     return S.amount_percentile_rank(TB.txn_store(spark, tables_dir))
 
 
 def peer_category_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debits more than three deviations above their merchant category's mean."""
     return S.peer_category_outliers(TB.txn_store(spark, tables_dir))
 
 
 def category_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount rule per account and merchant category."""
     return S.category_outliers(TB.txn_store(spark, tables_dir))
 
 
 def heavy_hitter_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant numbers carrying at least one percent of all transactions."""
     return S.heavy_hitter_merchants(TB.txn_store(spark, tables_dir))
 
 
 def approx_distinct_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of the distinct merchants each account uses."""
     return S.approx_distinct_merchants(TB.txn_store(spark, tables_dir))
 
 
 def approx_category_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile debit per merchant category."""
     return S.approx_category_quantiles(TB.txn_store(spark, tables_dir))
 
 
 def running_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance of deposits minus debits per account, in time order."""
     return O.running_net_flow(TB.txn_store(spark, tables_dir))
 
 
 def prior_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount rule scored only against the account's earlier debits."""
     return O.prior_baseline_outliers(TB.txn_store(spark, tables_dir))
 
 
 def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive transactions of an account in different states under two hours apart."""
     return O.impossible_travel(TB.txn_store(spark, tables_dir))
 
 
 def velocity_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions completing five or more on one account within an hour."""
     return O.velocity_bursts(TB.txn_store(spark, tables_dir))
 
 
 def iterative_trimmed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust amount rule: remove outlying debits round by round until stable."""
     return I.iterative_trimmed_outliers(TB.txn_store(spark, tables_dir))
 
 
 def shared_merchant_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts linked through small shared merchants, grouped into components."""
     return I.shared_merchant_components(TB.txn_store(spark, tables_dir))
 
 
 # --- both rules together -----------------------------------------------------
 
 def alerts_in_both_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions flagged by both rules."""
     return A.alerts_in_both_rules(*_store(spark, tables_dir))
 
 
 def alert_summary_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's alerts under both rules, for triage by account."""
     return A.alert_summary_by_account(*_store(spark, tables_dir))
 
 
 def top_merchants_by_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant names carrying the most amount alerts, top twenty."""
     return A.top_merchants_by_alerts(*_store(spark, tables_dir))
 
 
 def alert_case_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each rule against confirmed fraud reports."""
     txn, acct = _store(spark, tables_dir)
     return A.alert_case_precision(txn, acct, TB.fraud_cases(spark, tables_dir))
 
 
 def weekly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly alerts per rule with the week's transaction volume."""
     return A.weekly_alert_counts(*_store(spark, tables_dir))
 
 
@@ -337,6 +390,7 @@ def rescreen_touched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def alert_changes_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount alerts a delivery creates or clears."""
     from txnsentry.operators.incremental import alert_changes_after_append as run
     txn, acct = _store(spark, tables_dir)
     return run(_txn_lines(spark, tables_dir), txn, acct)
@@ -345,6 +399,7 @@ def alert_changes_after_append(spark: SparkSession, tables_dir: str) -> DataFram
 # --- reports and the whole run -----------------------------------------------
 
 def amount_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the amount report as fixed-width text and return its lines."""
     out = new_work_dir(spark, "amount-report")
     lines = P.amount_report_lines(R.amount_outliers(*_store(spark, tables_dir)))
     P.write_report(lines, f"{out}/amount_report")
@@ -352,6 +407,7 @@ def amount_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the location report as fixed-width text and return its lines."""
     out = new_work_dir(spark, "location-report")
     lines = P.location_report_lines(R.location_mismatches(*_store(spark, tables_dir)))
     P.write_report(lines, f"{out}/location_report")
@@ -379,6 +435,7 @@ def adhoc_sql_report(spark: SparkSession, tables_dir: str, sql: str = ADHOC_DEFA
 
 
 def screening_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run: load both feeds, screen, write both reports; returns one row per rule and alert."""
     out = new_work_dir(spark, "screening")
     result = _screening_run(spark, TB.table_path(tables_dir, "txn_lines"),
                             TB.table_path(tables_dir, "acct_lines"), out)
@@ -400,13 +457,16 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means segments of accounts by spending size, mix and timing."""
     from txnsentry.operators import models as M
     return M.account_spend_clusters(*_store(spark, tables_dir))
 
 
 def home_state_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per home state, both rules' alert counts and rates."""
     return A.home_state_alert_rates(*_store(spark, tables_dir))
 
 
 def merchant_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting of each merchant number per state."""
     return S.merchant_state_history(TB.txn_store(spark, tables_dir))
