@@ -7,4 +7,4 @@ state) run on those tables as ordinary DataFrame plans; results go to
 fixed-width text reports or any Spark sink.
 """
 
-__all__ = ["session", "tables"]
+__all__ = ["functions", "jobs", "operators", "plans", "schemas", "session", "sinks", "sources", "streaming"]

@@ -267,11 +267,12 @@ def heavy_hitter_merchants(txn: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchant numbers carrying at least ``share`` of all transactions.
 
     One aggregation pass with map-side combining gives exact per-merchant
-    counts (a zero-error estimate); the table total is a scalar subquery.
+    counts (a zero-error estimate); the table total is summed from those
+    counts in a scalar subquery, so the table is aggregated once.
     """
-    rows = txn.where(F.col("merchant_number").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("merchant_number").agg(F.count(F.lit(1)).alias("txns"))
+    counts = txn.where(F.col("merchant_number").isNotNull()) \
+        .groupBy("merchant_number").agg(F.count(F.lit(1)).alias("txns"))
+    total = counts.agg(F.sum("txns")).scalar()
     return counts.where(F.col("txns") >= total * F.lit(share))
 
 
