@@ -76,3 +76,19 @@ def test_key_delivered_many_times_keeps_the_first(spark):
     assert len(loaded) == 1 and str(loaded[0]["transaction_amount"]) == "0.00"
     reasons = V.transaction_rejects(lines).groupBy("reject_reason").count().collect()
     assert {r["reject_reason"]: r["count"] for r in reasons} == {"duplicate_key": 2999}
+
+
+def test_hot_account_is_split_and_results_stay_exact(spark, skewed_tables):
+    from txnsentry.operators import rules as R
+    from txnsentry.operators.skew import hot_keys
+    from txnsentry.sources import tables as TB
+    txn, acct = TB.txn_store(spark, skewed_tables), TB.acct_store(spark, skewed_tables)
+    hot = {r["account_number"]: r["_salts"] for r in hot_keys(txn, ["account_number"], 1000).collect()}
+    assert hot == {1: 10}
+    con = duckdb.connect()
+    for t in ["txn_store", "acct_store"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{skewed_tables}/{t}.parquet/*.parquet')")
+    assert_same_rows(rows_of(R.amount_outliers(txn, acct, target_rows=1000)),
+                     sql_rows(con, ORACLE_SQL["amount_outliers"]))
+    assert_same_rows(rows_of(R.location_mismatches(txn, acct, target_rows=1000)),
+                     sql_rows(con, ORACLE_SQL["location_mismatches"]))

@@ -24,33 +24,36 @@ from pyspark.sql import functions as F
 from txnsentry.functions.exact import cents, outside_band
 from txnsentry.functions.text import differs_ci_ai
 from txnsentry.operators.baseline import debit_stats
+from txnsentry.operators.skew import DEFAULT_TARGET_ROWS, salted_join
 
 AMOUNT_COLUMNS = ["Name", "AccountNumber", "TransactionNumber", "Merchant", "TransactionAmount"]
 LOCATION_COLUMNS = ["Name", "AccountNumber", "TransactionNumber", "ExpectedState", "ActualState"]
 
 
 def flag_amount_outliers(txn: DataFrame, k: float = 2.0, keys: list[str] | None = None,
-                         extra: list[str] | None = None) -> DataFrame:
+                         extra: list[str] | None = None,
+                         target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Transactions outside the band of their group's debits, before any account join.
 
     Returns ``account_number``, ``tran_number``, ``transaction_amount``,
-    ``merchant_name`` plus ``extra`` columns and the baseline terms.
+    ``merchant_name`` plus ``extra`` columns and the baseline terms.  The
+    baseline joins back with hot groups split (``operators.skew``).
     """
     keys = keys or ["account_number"]
     cols = list(dict.fromkeys([*keys, "account_number", "tran_number", "transaction_amount",
                                "merchant_name", *(extra or [])]))
     stats = debit_stats(txn, keys)
-    scored = txn.select(*cols).join(stats, keys, "inner")
+    scored = salted_join(txn.select(*cols), stats, keys, ["tran_number"], "inner", target_rows)
     band = outside_band(cents(F.col("transaction_amount")), F.col("n"), F.col("S"), F.col("Q"), k)
     return scored.where(band)
 
 
 def amount_outliers(txn: DataFrame, accounts: DataFrame, k: float = 2.0,
-                    extra: list[str] | None = None) -> DataFrame:
+                    extra: list[str] | None = None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Amount rule with the holder's name: ``Name, AccountNumber, TransactionNumber, Merchant, TransactionAmount``."""
-    flagged = flag_amount_outliers(txn, k, extra=extra)
+    flagged = flag_amount_outliers(txn, k, extra=extra, target_rows=target_rows)
     names = accounts.select("account_number", F.col("name"))
-    return flagged.join(names, "account_number", "inner").select(
+    return salted_join(flagged, names, ["account_number"], ["tran_number"], "inner", target_rows).select(
         F.col("name").alias("Name"),
         F.col("account_number").alias("AccountNumber"),
         F.col("tran_number").alias("TransactionNumber"),
@@ -59,17 +62,22 @@ def amount_outliers(txn: DataFrame, accounts: DataFrame, k: float = 2.0,
         *(extra or []))
 
 
-def location_flagged(txn: DataFrame, accounts: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Transactions joined to their account whose merchant state differs from the home state."""
+def location_flagged(txn: DataFrame, accounts: DataFrame, extra: list[str] | None = None,
+                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Transactions joined to their account whose merchant state differs from the home state.
+
+    The account join splits hot accounts (``operators.skew``).
+    """
     cols = list(dict.fromkeys(["account_number", "tran_number", "merchant_state", *(extra or [])]))
     homes = accounts.select("account_number", "name", "state")
-    return txn.select(*cols).join(homes, "account_number", "inner") \
-        .where(differs_ci_ai(F.col("merchant_state"), F.col("state")))
+    joined = salted_join(txn.select(*cols), homes, ["account_number"], ["tran_number"], "inner", target_rows)
+    return joined.where(differs_ci_ai(F.col("merchant_state"), F.col("state")))
 
 
-def location_mismatches(txn: DataFrame, accounts: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def location_mismatches(txn: DataFrame, accounts: DataFrame, extra: list[str] | None = None,
+                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Location rule as run: ``Name, AccountNumber, TransactionNumber, ExpectedState, ActualState``."""
-    return location_flagged(txn, accounts, extra).select(
+    return location_flagged(txn, accounts, extra, target_rows).select(
         F.col("name").alias("Name"),
         F.col("account_number").alias("AccountNumber"),
         F.col("tran_number").alias("TransactionNumber"),
@@ -95,7 +103,8 @@ def sigma_sweep(txn: DataFrame, ks: tuple[float, ...] = (1.5, 2.0, 2.5, 3.0)) ->
     first, then globally.
     """
     stats = debit_stats(txn)
-    scored = txn.select("account_number", "transaction_amount").join(stats, "account_number")
+    scored = salted_join(txn.select("account_number", "tran_number", "transaction_amount"), stats,
+                         ["account_number"], ["tran_number"])
     x = cents(F.col("transaction_amount"))
     per_account = scored.groupBy("account_number").agg(*[
         F.count_if(outside_band(x, F.col("n"), F.col("S"), F.col("Q"), k)).alias(f"f{i}")

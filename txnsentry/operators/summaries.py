@@ -193,8 +193,10 @@ def amount_zscores(txn: DataFrame) -> DataFrame:
     """
     from txnsentry.functions.exact import WIDE
     from txnsentry.operators.baseline import debit_stats
+    from txnsentry.operators.skew import salted_join
     stats = debit_stats(txn)
-    joined = txn.select("account_number", "tran_number", "transaction_amount").join(stats, "account_number")
+    joined = salted_join(txn.select("account_number", "tran_number", "transaction_amount"), stats,
+                         ["account_number"], ["tran_number"])
     n = F.col("n").cast(WIDE)
     spread = (n * cents(F.col("transaction_amount")) - F.col("S")).cast(WIDE)
     var_n2 = (n * F.col("Q") - F.col("S") * F.col("S")).cast(WIDE)

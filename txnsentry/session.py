@@ -11,20 +11,33 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every screening job relies on.  Adaptive execution re-plans joins
-# from measured shuffle sizes (broadcast only when the measured side is small)
-# and splits skewed join partitions (one busy account may hold a large share
-# of all transactions).
-DEFAULT_CONF = {
+# Adaptive execution re-plans joins from measured shuffle sizes (broadcast
+# only when the measured side is small) and splits skewed join partitions:
+# one busy account may hold a large share of all transactions.  Splitting is
+# forced even where it costs an extra shuffle, because the rules chain joins
+# on the account key and would otherwise keep the hot partition whole.
+RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
+}
+
+# Settings for sessions built by this library.
+DEFAULT_CONF = {
+    **RUNTIME_CONF,
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Apply the adaptive-execution settings to an existing session."""
+    for key, value in RUNTIME_CONF.items():
+        spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "txnsentry",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the screening defaults applied."""
