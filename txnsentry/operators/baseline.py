@@ -36,6 +36,21 @@ def debit_stats(txn: DataFrame, keys: list[str] | None = None, debits_only: Colu
     )
 
 
+def group_stats(txn: DataFrame, keys: list[str]) -> DataFrame:
+    """``debit_stats`` plus ``_rows``, the count of all the group's transactions.
+
+    One pass over all rows gives both the baseline and the row counts that
+    decide which groups are too large for one task.
+    """
+    debit = is_debit()
+    x = cents(F.col("transaction_amount"))
+    return txn.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(debit).alias("n"),
+        F.sum(F.when(debit, x)).cast(WIDE).alias("S"),
+        F.sum(F.when(debit, cents_squared(F.col("transaction_amount")))).cast(WIDE).alias("Q"))
+
+
 def account_debit_baseline(txn: DataFrame) -> DataFrame:
     """Count, exact sum, mean and population deviation of each account's debits."""
     stats = txn.where(is_debit()).groupBy("account_number").agg(

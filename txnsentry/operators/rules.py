@@ -23,37 +23,45 @@ from pyspark.sql import functions as F
 
 from txnsentry.functions.exact import cents, outside_band
 from txnsentry.functions.text import differs_ci_ai
-from txnsentry.operators.baseline import debit_stats
-from txnsentry.operators.skew import DEFAULT_TARGET_ROWS, salted_join
+from txnsentry.operators.baseline import group_stats
+from txnsentry.operators.skew import DEFAULT_TARGET_ROWS, hot_from_counts, salted_join
 
 AMOUNT_COLUMNS = ["Name", "AccountNumber", "TransactionNumber", "Merchant", "TransactionAmount"]
 LOCATION_COLUMNS = ["Name", "AccountNumber", "TransactionNumber", "ExpectedState", "ActualState"]
 
 
+def _flag_with_hot(txn: DataFrame, k: float, keys: list[str], extra: list[str] | None,
+                   target_rows: int) -> tuple[DataFrame, DataFrame]:
+    cols = list(dict.fromkeys([*keys, "account_number", "tran_number", "transaction_amount",
+                               "merchant_name", *(extra or [])]))
+    counted = group_stats(txn, keys)
+    hot = hot_from_counts(counted, keys, "_rows", target_rows)
+    stats = counted.where(F.col("n") > 0).drop("_rows")
+    scored = salted_join(txn.select(*cols), stats, keys, ["tran_number"], "inner", target_rows, hot)
+    band = outside_band(cents(F.col("transaction_amount")), F.col("n"), F.col("S"), F.col("Q"), k)
+    return scored.where(band), hot
+
+
 def flag_amount_outliers(txn: DataFrame, k: float = 2.0, keys: list[str] | None = None,
                          extra: list[str] | None = None,
                          target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Transactions outside the band of their group's debits, before any account join.
 
     Returns ``account_number``, ``tran_number``, ``transaction_amount``,
-    ``merchant_name`` plus ``extra`` columns and the baseline terms.  The
-    baseline joins back with hot groups split (``operators.skew``).
+    ``merchant_name`` plus ``extra`` columns and the baseline terms.  One
+    aggregate gives the baseline and each group's row count; the baseline
+    joins back with hot groups split (``operators.skew``).
     """
-    keys = keys or ["account_number"]
-    cols = list(dict.fromkeys([*keys, "account_number", "tran_number", "transaction_amount",
-                               "merchant_name", *(extra or [])]))
-    stats = debit_stats(txn, keys)
-    scored = salted_join(txn.select(*cols), stats, keys, ["tran_number"], "inner", target_rows)
-    band = outside_band(cents(F.col("transaction_amount")), F.col("n"), F.col("S"), F.col("Q"), k)
-    return scored.where(band)
+    flagged, _ = _flag_with_hot(txn, k, keys or ["account_number"], extra, target_rows)
+    return flagged
 
 
 def amount_outliers(txn: DataFrame, accounts: DataFrame, k: float = 2.0,
                     extra: list[str] | None = None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Amount rule with the holder's name: ``Name, AccountNumber, TransactionNumber, Merchant, TransactionAmount``."""
-    flagged = flag_amount_outliers(txn, k, extra=extra, target_rows=target_rows)
+    flagged, hot = _flag_with_hot(txn, k, ["account_number"], extra, target_rows)
     names = accounts.select("account_number", F.col("name"))
-    return salted_join(flagged, names, ["account_number"], ["tran_number"], "inner", target_rows).select(
+    return salted_join(flagged, names, ["account_number"], ["tran_number"], "inner", target_rows, hot).select(
         F.col("name").alias("Name"),
         F.col("account_number").alias("AccountNumber"),
         F.col("tran_number").alias("TransactionNumber"),
@@ -102,9 +110,11 @@ def sigma_sweep(txn: DataFrame, ks: tuple[float, ...] = (1.5, 2.0, 2.5, 3.0)) ->
     One scoring pass evaluates every multiplier; counts are reduced per account
     first, then globally.
     """
-    stats = debit_stats(txn)
+    counted = group_stats(txn, ["account_number"])
+    hot = hot_from_counts(counted, ["account_number"], "_rows")
+    stats = counted.where(F.col("n") > 0).drop("_rows")
     scored = salted_join(txn.select("account_number", "tran_number", "transaction_amount"), stats,
-                         ["account_number"], ["tran_number"])
+                         ["account_number"], ["tran_number"], hot=hot)
     x = cents(F.col("transaction_amount"))
     per_account = scored.groupBy("account_number").agg(*[
         F.count_if(outside_band(x, F.col("n"), F.col("S"), F.col("Q"), k)).alias(f"f{i}")

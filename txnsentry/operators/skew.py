@@ -20,21 +20,30 @@ from pyspark.sql import functions as F
 DEFAULT_TARGET_ROWS = 2_000_000
 
 
+def hot_from_counts(counts: DataFrame, key: list[str], rows_col: str,
+                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Keys whose ``rows_col`` exceeds ``target_rows``, with their number of salts."""
+    return counts.where(F.col(rows_col) > target_rows).select(
+        *key, F.ceil(F.col(rows_col) / F.lit(target_rows)).cast("int").alias("_salts"))
+
+
 def hot_keys(big: DataFrame, key: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Keys with more than ``target_rows`` rows in ``big``, with their number of salts."""
     counts = big.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > target_rows).select(
-        *key, F.ceil(F.col("_rows") / F.lit(target_rows)).cast("int").alias("_salts"))
+    return hot_from_counts(counts, key, "_rows", target_rows)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: list[str], spread_by: list[str],
-                how: str = "inner", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                how: str = "inner", target_rows: int = DEFAULT_TARGET_ROWS,
+                hot: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (one row per key) on ``key``, splitting hot keys.
 
     ``spread_by`` names big-side columns whose hash picks a hot row's salt.
+    ``hot`` may pass a hot-key table already known (for instance from an
+    aggregate that counted the rows); otherwise the big side is counted.
     Supports inner and left joins (``big`` on the left).
     """
-    hot = F.broadcast(hot_keys(big, key, target_rows))
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, key, target_rows))
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64(*spread_by), F.col("_salts")))).drop("_salts")
