@@ -4,7 +4,6 @@ from __future__ import annotations
 
 
 import pytest
-from pyspark.sql import functions as F
 
 from txnsentry.operators import validate as V
 from txnsentry.plans import load as L
