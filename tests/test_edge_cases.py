@@ -137,3 +137,21 @@ def test_report_lines(spark):
     assert lines[2].rstrip().endswith("10000.00")
     empty = P.amount_report_lines(alerts.limit(0)).collect()
     assert [r["line_no"] for r in empty] == [1]
+
+
+def test_line_numbers_survive_split_reads(spark):
+    """A file read in many parallel splits keeps exact line numbers (lines are made up)."""
+    folder = new_work_dir(spark, "split-csv")
+    os.makedirs(folder)
+    body = [f"{i % 97},03052021 14:07:09,{i}.00-,3062021,88,SHOP {i} TXUS,5812,{i}" for i in range(20000)]
+    with open(os.path.join(folder, "big.csv"), "w", newline="") as fh:
+        fh.write("\r\n".join([HEADER, *body]) + "\r\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        lines = read_line_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 1
+        got = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(n, text + "\r") for n, text in enumerate([HEADER, *body], start=1)]
