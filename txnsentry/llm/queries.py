@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnsentry.llm.html_blocks import extract_text
+from txnsentry.llm.neighbour_votes import fit_quality, quality_score
+from txnsentry.llm.piece_lattice import decode_ids, encode_texts
 from txnsentry.llm.url_rules import Rule, judge_urls
 
 # Where crawled pages are welcome, by host and path.
@@ -20,3 +26,41 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block for the URL of every page, with the rule that decided."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     return judge_urls(pages, "url", URL_RULES).select("page_id", "judged.*")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Article text of every page, without menus, adverts, small print and comments."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    return pages.select("page_id", "url", extract_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def _learnt_from(labels: DataFrame) -> DataFrame:
+    """Labels that are not held out to measure the classifier."""
+    return labels.where(~_held_out())
+
+
+def _held_out():
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labels."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    model = fit_quality(docs, _learnt_from(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return docs.select("doc_id", _held_out().alias("held_out"), quality_score(docs, model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document with its next three segmentations, checked by decoding them."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    encoded = encode_texts(docs, vocabulary_file(), n_best=4)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "alternatives",
+        F.sha2(decode_ids(encoded, vocabulary_file()), 256).alias("decoded_sha256"))
+
+
+def vocabulary_file() -> str:
+    """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -14,28 +14,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnsentry.llm.rolling import RunHasher
+
 GRAM = 12
 WINDOW = 32
 
-_BASE = 0x9E3779B97F4A7C15                 # odd, so it has an inverse modulo 2**64
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _PIECE = 1 << 16                           # windows handled at once: bounds memory for very long texts
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values over the whole range."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 class Winnower:
     """Picks the fingerprints of one text after another."""
 
@@ -43,14 +30,7 @@ class Winnower:
         if gram < 1 or window < 1:
             raise ValueError("gram and window must be positive")
         self.gram, self.window = gram, window
-        longest = _PIECE + window + gram
-        self.up, self.down = _powers(_BASE, longest), _powers(_INVERSE, longest)
-
-    def _rolling(self, codes: np.ndarray, gram: int) -> np.ndarray:
-        """Hash of each run of ``gram`` codes: a difference of prefix sums, brought to a common power."""
-        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * self.up[:len(codes)], out=sums[1:])
-        return mix((sums[gram:] - sums[:-gram]) * self.down[:len(codes) - gram + 1])
+        self.hasher = RunHasher()
 
     def pick(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes (signed 32 bits) and positions, in text order.
@@ -65,7 +45,7 @@ class Winnower:
         window = min(self.window, len(codes) - gram + 1)
         picked = []
         for start in range(0, len(codes) - gram - window + 2, _PIECE):
-            hashes = self._rolling(codes[start:start + _PIECE + window + gram - 2], gram)
+            hashes = self.hasher.every(self.hasher.sums(codes[start:start + _PIECE + window + gram - 2]), gram)
             # The hash above, the distance from the right below: the smallest key is the rightmost of equal hashes.
             places = np.arange(start, start + len(hashes), dtype=np.uint64)
             least, width = (hashes & ~_LOW) | (_LOW - places), 1
