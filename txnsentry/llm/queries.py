@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsentry.llm.hash_shards import assign_shards
 from txnsentry.llm.html_blocks import extract_text
+from txnsentry.llm.near_copies import near_copies
 from txnsentry.llm.neighbour_votes import fit_quality, quality_score
+from txnsentry.llm.phrase_index import contamination
 from txnsentry.llm.piece_lattice import decode_ids, encode_texts
 from txnsentry.llm.url_rules import Rule, judge_urls
 
@@ -21,6 +24,8 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+SHARD_BYTES = 8 << 20
+
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block for the URL of every page, with the rule that decided."""
@@ -35,7 +40,26 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_chars", F.char_length("text").cast("long"))
 
 
-def _learnt_from(labels: DataFrame) -> DataFrame:
+def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+
+
+def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark words in each document, and the items that they come from."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of each document, with the hash prefix that names it and its size."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return assign_shards(docs, limit=SHARD_BYTES).drop("text")
+
+
+def learnt_from(labels: DataFrame) -> DataFrame:
     """Labels that are not held out to measure the classifier."""
     return labels.where(~_held_out())
 
@@ -47,7 +71,7 @@ def _held_out():
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learnt from two thirds of the labels."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_quality(docs, _learnt_from(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = fit_quality(docs, learnt_from(spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return docs.select("doc_id", _held_out().alias("held_out"), quality_score(docs, model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
