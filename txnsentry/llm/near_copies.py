@@ -6,10 +6,10 @@ pair's signatures are compared batch by batch, and the pair is dropped as soon a
 the posterior chance that it is similar enough falls below ``MISSED``.  Pairs that
 survive all batches are confirmed on their full sets.
 
-Equal texts are one node from the start.  In each bucket every node is first
-compared with the smallest one only; what that leaves unconnected is then compared
-across the groups found so far.  So a large group of copies costs as many pairs as
-it has members, and no link between different groups is lost.
+Equal texts are one node from the start.  In each bucket one node after another
+is the hub that all others outside its group are compared with.  Once few pairs of
+different groups remain, these are compared directly.  So a large group of copies
+costs a few pairs for each member, and no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SHINGLE = 5
 SIMILARITY = 75                    # per cent of the union that two sets share at least
 BANDS, ROWS = 24, 3                # a pair at the threshold shares no band once in 500,000
 MISSED = 1e-6                      # chance at which a candidate counts as not similar
+HUB_TURNS = 8                      # hubs of a bucket, at most, before all pairs of its groups are compared
+_NAMED = 500_000                   # nodes (16 bytes each) that are broadcast to pick their texts; more are joined
 _BATCH = 12                        # signature values compared at a time
 _CHUNK = 4096                      # shingles hashed at once: bounds memory for very long texts
 _HOT = 200_000                     # pairs of one text that one task joins
@@ -126,6 +128,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str
     pairs = _saved(pairs.distinct(), f"{folder}/candidates")
     likely = _saved(_both(pairs, nodes, "signature").where(F.pandas_udf(_plausible, "boolean")("x", "y")).select("a", "b"), f"{folder}/likely")
     ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+    ends = _saved(ends, f"{folder}/ends")
+    ends = F.broadcast(ends) if ends.count() <= _NAMED else ends
     sets = texts.join(ends, "node", "left_semi").mapInPandas(_sets, "node binary, values binary").dropDuplicates(["node"])
     sets = _saved(sets, f"{folder}/sets")
     return _saved(_both(likely, sets, "values").where(F.pandas_udf(_similar, "boolean")("x", "y")).select("a", "b"), f"{folder}/links")
@@ -156,6 +160,13 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _cross_pairs(members: DataFrame) -> int:
+    """Pairs of different groups within all buckets."""
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    return int(sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("squares"))).first()[0] or 0) // 2
+
+
 def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every row's ``id``, ``node``, ``n_shingles`` and ``first``: the smallest id of its group with the text that has it."""
     folder = new_work_dir(docs.sparkSession, "near-copies")
@@ -167,20 +178,31 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     width = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])
     buckets = nodes.select("node", F.explode(bands).alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
-    members = _saved(salted_join(buckets, hubs, ["bucket"], ["node"], target_rows=_HOT), f"{folder}/members")
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("two")).where("one < two").select("bucket")
+    left = _saved(salted_join(buckets, shared, ["bucket"], ["node"], target_rows=_HOT).withColumn("component", F.col("node")), f"{folder}/members")
 
     texts = texts.select("node", "text")
-    links = _confirmed(members.where("a < node").select("a", F.col("node").alias("b")), nodes, texts, f"{folder}/hubs")
-    groups = _components(links, f"{folder}/groups")
-    # Buckets whose members are not yet one group: compare the others across groups.
-    found = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = found.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two").select("bucket")
-    found = _saved(found.where("a < node").join(split, "bucket", "left_semi").select("bucket", "node", "component"), f"{folder}/open")
-    across = found.alias("l").join(found.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")) \
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    more = _confirmed(across, nodes, texts, f"{folder}/across")
-    groups = _components(links.union(more), f"{folder}/all")
+    links = groups = None
+    for turn in range(HUB_TURNS + 1):
+        if turn < HUB_TURNS and (turn == 0 or _cross_pairs(left) > left.count()):
+            order = F.xxhash64("node", F.lit(turn))
+            hubs = left.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
+            left = salted_join(left, hubs, ["bucket"], ["node"], target_rows=_HOT).where(F.col("node") != F.col("hub.node"))
+            left = _saved(left.select("bucket", "node", "component", F.col("hub.node").alias("a"), F.col("hub.component").alias("of")), f"{folder}/left-{turn}")
+            pairs, last = left.where(F.col("component") != F.col("of")).select("a", "node"), False
+        else:
+            pairs = left.alias("l").join(left.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")) \
+                .select(F.col("l.node"), F.col("r.node"))
+            last = True
+        more = _confirmed(pairs.toDF("a", "b"), nodes, texts, f"{folder}/turn-{turn}")
+        links = more if links is None else links.union(more)
+        groups = _components(links, f"{folder}/groups-{turn}")
+        if last:
+            break
+        # A hub has met all others of its bucket; buckets that are one group by now are finished too.
+        found = left.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = found.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two").select("bucket")
+        left = _saved(found.join(split, "bucket", "left_semi").select("bucket", "node", "component"), f"{folder}/open-{turn}")
 
     linked = nodes.select("node", "least").join(groups, "node")
     least = linked.groupBy("component").agg(F.min("least").alias("first"))
