@@ -2,7 +2,8 @@
 
 The split is standard CSV: fields are separated by commas, a field may be
 wrapped in double quotes (then it may hold commas) and a doubled quote inside
-quotes stands for one quote.  After splitting, spaces around every field are
+quotes stands for one quote.  A quote inside a field that does not start with one
+is text.  After splitting, spaces around every field are
 removed; tabs and inner spaces stay.  Everything runs as JVM expressions.
 """
 
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of quotes lies outside quotes.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# A comma and the field after it, which is quoted when its first character but spaces is a quote.
+_NEXT_FIELD = ',( *+"[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -35,7 +36,7 @@ def split_csv_line(line: Column) -> Column:
     split and a per-field unquoting step.
     """
     body = strip_one_cr(line)
-    quoted = F.transform(F.split(body, _COMMA_OUTSIDE_QUOTES, -1), _clean_field)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_NEXT_FIELD), F.lit(1)), _clean_field)
     plain = F.split(F.trim(body), " *, *", -1)
     return F.when(F.instr(body, '"') > 0, quoted).otherwise(plain)
 

@@ -32,25 +32,23 @@ def cents_squared(amount: Column) -> Column:
 
 
 def multiplier_ratio(k: float) -> tuple[int, int]:
-    """``k`` as a ratio of small integers (1.5 -> (3, 2))."""
-    frac = Fraction(str(k)).limit_denominator(10_000)
+    """``k`` as an exact ratio of integers (1.5 -> (3, 2)); at most nine digits each."""
+    frac = Fraction(str(k))
+    if max(abs(frac.numerator), frac.denominator) >= 10**9:
+        raise ValueError(f"the multiplier {k} has too many digits")
     return frac.numerator, frac.denominator
 
 
-def deviation_terms(x_cents: Column, n: Column, s: Column, q: Column) -> tuple[Column, Column]:
-    """``(n*x - S)^2`` and ``n*Q - S^2`` as exact decimals."""
-    n_wide = n.cast(WIDE)
-    spread = (n_wide * x_cents - s).cast(WIDE)
-    lhs = (spread * spread).cast(WIDE)
-    rhs = (n_wide * q - s * s).cast(WIDE)
-    return lhs, rhs
-
-
 def outside_band(x_cents: Column, n: Column, s: Column, q: Column, k: float = 2.0) -> Column:
-    """Strictly more than ``k`` population deviations from the mean, decided exactly."""
+    """Strictly more than ``k`` population deviations from the mean, decided exactly.
+
+    A distance whose square has over 38 digits is beyond any band that fits them.
+    """
     p, d = multiplier_ratio(k)
-    lhs, rhs = deviation_terms(x_cents, n, s, q)
-    return (lhs * F.lit(d * d)).cast(WIDE) > (rhs * F.lit(p * p)).cast(WIDE)
+    n_wide = n.cast(WIDE)
+    distance = ((n_wide * x_cents - s).cast(WIDE) * F.lit(d)).cast(WIDE)
+    band = ((n_wide * q - s * s).cast(WIDE) * F.lit(p * p).cast("decimal(18,0)")).cast(WIDE)
+    return F.when(F.abs(distance) >= F.lit(str(10**19)).cast(WIDE), F.lit(True)).otherwise((distance * distance).cast(WIDE) > band)
 
 
 def above_band(x_cents: Column, n: Column, s: Column, q: Column, k: float) -> Column:

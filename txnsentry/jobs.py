@@ -33,11 +33,11 @@ def _store(spark, d):
 
 
 def _txn_lines(spark, d):
-    return LN.spread_for_parsing(TB.txn_lines(spark, d))
+    return TB.txn_lines(spark, d)
 
 
 def _acct_lines(spark, d):
-    return LN.spread_for_parsing(TB.acct_lines(spark, d))
+    return TB.acct_lines(spark, d)
 
 
 # --- the two rules -----------------------------------------------------------
@@ -90,8 +90,10 @@ def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected account lines with the first reason that applies."""
-    return V.account_rejects(_acct_lines(spark, tables_dir))
+    """Write the account quarantine and return it: rejected lines with the first reason that applies."""
+    out = new_work_dir(spark, "account-rejects")
+    V.account_rejects(_acct_lines(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

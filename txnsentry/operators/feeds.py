@@ -50,7 +50,8 @@ def late_arriving_transactions(txn_lines: DataFrame, max_hours: int = 72) -> Dat
     """Loaded transactions that landed more than ``max_hours`` after they happened."""
     rows = V.accepted_transactions(V.classify_transaction_lines(txn_lines), ["landed_at"])
     seconds = F.timestamp_diff("SECOND", F.col("transaction_datetime"), F.col("landed_at"))
-    return (rows.where(seconds > max_hours * 3600)
+    micros = F.timestamp_diff("MICROSECOND", F.col("transaction_datetime"), F.col("landed_at"))
+    return (rows.where(micros > max_hours * 3_600_000_000)
             .select("account_number", "tran_number", "transaction_datetime", "landed_at",
                     F.floor(seconds / 86400).cast("int").alias("lag_days")))
 

@@ -45,14 +45,15 @@ def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
     and joined back on the key; adaptive execution splits the join partition
     of a key with very many copies.  Invalid lines claim no key.
 
-    The join runs on the key with nulls replaced by a sentinel: the optimizer
-    then has no "key is not null" filter to push below the parsing projection,
-    where it would parse every line a second time.
+    The join runs on the key with nulls replaced by a number of the line's own,
+    outside the range of keys, so lines that cannot be parsed spread over all
+    tasks.  It also leaves the optimizer no "key is not null" filter to push below
+    the parsing projection, where it would parse every line a second time.
     """
     valid = F.col("_check").isNull()
     order = F.struct(*DELIVERY_ORDER)
     join_key = [f"_jk{i}" for i in range(len(key))]
-    keyed = checked.select("*", *[F.coalesce(F.col(k).cast("long"), F.lit(_NO_KEY)).alias(j)
+    keyed = checked.select("*", *[F.coalesce(F.col(k).cast("long"), _no_key()).alias(j)
                                   for k, j in zip(key, join_key)])
     firsts = keyed.groupBy(*join_key).agg(F.min(F.when(valid, order)).alias("_first")) \
         .where(F.col("_first").isNotNull())
@@ -62,8 +63,9 @@ def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
     return marked.withColumn("reject_reason", reason).drop("_first", *join_key)
 
 
-# Stands in for a missing key; valid lines always have their key.
-_NO_KEY = -(2 ** 63)
+def _no_key() -> Column:
+    """Stands in for a missing key, below every 32-bit integer; valid lines always have their key."""
+    return F.lit(-(2 ** 40)) - F.pmod(F.xxhash64("file_name", "line_no"), F.lit(2 ** 60))
 
 
 def transaction_checks(txn_lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ is parsed once; a lost block is recomputed from the source.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -19,7 +20,6 @@ from txnsentry.plans import storage
 from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, REJECT_COLUMNS, TRANSACTION_COLUMNS,
                                TRANSACTION_KEY, TRANSACTION_SCHEMA)
 from txnsentry.session import new_work_dir
-from txnsentry.sources.lines import spread_for_parsing
 
 
 @dataclass
@@ -32,15 +32,26 @@ class LoadResult:
 
 
 def _write_classified(classified: DataFrame, columns: list[str], table: str, quarantine: str) -> LoadResult:
+    """Write both tables beside their places, then move them there, the typed table last.
+
+    A table in its place is therefore complete, and so is its quarantine; a
+    quarantine without a table is left from a stopped load and kept under another name.
+    """
+    spark = classified.sparkSession
+    attempt = new_work_dir(spark, "load").rsplit("-", 1)[1]
+    staged = {place: f"{place}.__staging-{attempt}" for place in (quarantine, table)}
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified.where(F.col("reject_reason").isNull()).select(*columns) \
-            .write.mode("errorifexists").parquet(table)
+            .write.mode("errorifexists").parquet(staged[table])
         rejects = classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
-        rejects.write.mode("errorifexists").parquet(quarantine)
+        rejects.write.mode("errorifexists").parquet(staged[quarantine])
     finally:
         classified.unpersist()
-    spark = classified.sparkSession
+    if storage.exists(spark, quarantine):
+        storage.rename(spark, quarantine, f"{quarantine}.__stopped-{attempt}")
+    for place, written in staged.items():
+        storage.rename(spark, written, place)
     counts = V.reject_counts(spark.read.parquet(quarantine)).collect()
     return LoadResult(table, quarantine, rejects_by_reason={r["reject_reason"]: r["lines"] for r in counts})
 
@@ -133,13 +144,13 @@ def resume_transaction_load(txn_lines: DataFrame, base: str, stop_after: int | N
              txn_lines.groupBy("file_name").agg(F.min("landed_at").alias("t"))
              .orderBy("t", "file_name").collect()]
     done_in_call = 0
-    finished: list[str] = []
-    for index, name in enumerate(files):
-        tag = f"file={index:08d}"
+    # Files of earlier calls count even when they have left the feed since.
+    finished = [f"{base}/files/{n[:-len('.done')]}" for n in storage.list_names(spark, f"{base}/_progress") if n.endswith(".done")]
+    for name in files:
+        tag = f"file={hashlib.sha256(name.encode()).hexdigest()[:32]}"
         out_dir = f"{base}/files/{tag}"
         marker = f"{base}/_progress/{tag}.done"
-        if storage.exists(spark, marker):
-            finished.append(out_dir)
+        if out_dir in finished:
             continue
         if stop_after is not None and done_in_call >= stop_after:
             break
@@ -180,12 +191,12 @@ def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def load_transactions_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     """Load a stored line table by path; fails before writing when the input is missing."""
     storage.require_inputs(spark, lines_path)
-    return load_transaction_table(spread_for_parsing(spark.read.parquet(lines_path)), table, quarantine)
+    return load_transaction_table(spark.read.parquet(lines_path), table, quarantine)
 
 
 def load_accounts_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     storage.require_inputs(spark, lines_path)
-    return load_account_table(spread_for_parsing(spark.read.parquet(lines_path)), table, quarantine)
+    return load_account_table(spark.read.parquet(lines_path), table, quarantine)
 
 
 def quarantine_transaction_lines(txn_lines: DataFrame, quarantine: str) -> dict[str, int]:

@@ -31,9 +31,9 @@ def fixed_width(cells: list[Column], width: int = 30) -> Column:
 
 
 def number_rows(df: DataFrame, order: list[str], start: int = 1) -> DataFrame:
-    """Add a dense ``line_no`` (from ``start``) following ``order``, without a global window."""
+    """Add a dense ``line_no`` (from ``start``) without a global window, following ``order`` or else the rows' own order."""
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    ordered = (df.orderBy(*order) if order else df).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select("_part", F.coalesce(
@@ -67,11 +67,9 @@ def location_report_lines(alerts: DataFrame, width: int = 30) -> DataFrame:
 
 
 def sql_report_lines(rows: DataFrame, width: int = 30) -> DataFrame:
-    """Report of any result: titles are its column names, rows ordered by all columns."""
-    cols = rows.columns
-    keyed = rows.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    cells = [F.col(f"_c{i}") for i in range(len(cols))]
-    return report_lines(keyed, cells, cols, [f"_c{i}" for i in range(len(cols))], width)
+    """Report of any result, in its own order: titles are its column names, which may repeat."""
+    names = [f"_c{i}" for i in range(len(rows.columns))]
+    return report_lines(rows.toDF(*names), [F.col(n) for n in names], rows.columns, [], width)
 
 
 def write_report(lines: DataFrame, path: str, single_file: bool = False) -> None:

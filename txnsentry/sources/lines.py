@@ -43,19 +43,6 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
                     "line", "landed_at"))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over every core when the source arrives in fewer splits.
-
-    Parsing and validation are CPU-bound; a feed delivered as a few large
-    splits would otherwise be parsed by a few tasks.  Large inputs already
-    have many splits and pass through unchanged.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _positional(lines: DataFrame, names: list[str]) -> DataFrame:
     fields = split_csv_line(F.col("line"))
     parsed = lines.where(F.col("line_no") != 1).select(
