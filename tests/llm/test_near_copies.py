@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from txnsentry.llm.near_copies import drop_near_copies, least_matches, near_copies
+from txnsentry.llm.near_copies import BANDS, ROWS, drop_near_copies, least_matches, near_copies
 
 
 def by_rule(rows):
@@ -62,9 +62,9 @@ def test_null_ids_and_empty_tables(spark):
 def test_pairs_at_the_threshold_are_rarely_pruned():
     rng = random.Random(5)
     least = least_matches()
-    assert list(least) == sorted(least) and 0 < least[-1] < 54
+    assert list(least) == sorted(least) and 0 < least[-1] < 0.75 * BANDS * ROWS
     missed = 0
     for _ in range(20_000):
-        matches = [rng.random() < 0.75 for _ in range(72)]
+        matches = [rng.random() < 0.75 for _ in range(BANDS * ROWS)]
         missed += any(sum(matches[:12 * (i + 1)]) < m for i, m in enumerate(least))
     assert missed <= 2

@@ -28,7 +28,7 @@ from txnsentry.session import new_work_dir
 
 SHINGLE = 5
 SIMILARITY = 75                    # per cent of the union that two sets share at least
-BANDS, ROWS = 24, 3                # a pair at the threshold shares no band once in 500,000
+BANDS, ROWS = 48, 5                # a pair at the threshold shares no band once in 400,000
 MISSED = 1e-6                      # chance at which a candidate counts as not similar
 HUB_TURNS = 8                      # hubs of a bucket, at most, before all pairs of its groups are compared
 _NAMED = 500_000                   # nodes (16 bytes each) that are broadcast to pick their texts; more are joined
@@ -52,12 +52,12 @@ def shingles(text: str | None, hasher: RunHasher) -> np.ndarray:
 
 
 def signature(values: np.ndarray) -> np.ndarray:
-    """The least value of a non-empty set under each hash function."""
+    """The low half of the least value of a non-empty set under each hash function."""
     least = np.full(len(_FACTORS), 2**32 - 1, dtype=np.uint32)
     for start in range(0, len(values), _CHUNK):
         hashed = (values[start:start + _CHUNK] * _FACTORS[:, None]) >> np.uint64(32)
         np.minimum(least, hashed.min(axis=1).astype(np.uint32), out=least)
-    return least
+    return least.astype(np.uint16)
 
 
 def _sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +91,7 @@ def least_matches() -> tuple[int, ...]:
 
 
 def _plausible(one: pd.Series, other: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(b"".join(s), dtype=np.uint32).reshape(len(s), -1) for s in (one, other))
+    a, b = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(len(s), -1) for s in (one, other))
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
     for i, least in enumerate(least_matches()):
         part = slice(i * _BATCH, (i + 1) * _BATCH)
@@ -160,6 +160,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _size_fits(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar at all: the smaller one is their greatest overlap."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILARITY
+
+
 def _cross_pairs(members: DataFrame) -> int:
     """Pairs of different groups within all buckets."""
     sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("bucket").agg(
@@ -174,25 +179,26 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     rows = _saved(texts.mapInPandas(_sketch, f"id {kind}, node binary, n_shingles long, signature binary"), f"{folder}/rows")
     nodes = _saved(rows.where("n_shingles > 0").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("least")), f"{folder}/nodes")
-    width = 4 * ROWS
+        F.first("signature").alias("signature"), F.first("n_shingles").alias("size"), F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("least")), f"{folder}/nodes")
+    width = 2 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])
-    buckets = nodes.select("node", F.explode(bands).alias("bucket"))
+    buckets = nodes.select("node", "size", F.explode(bands).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("two")).where("one < two").select("bucket")
     left = _saved(salted_join(buckets, shared, ["bucket"], ["node"], target_rows=_HOT).withColumn("component", F.col("node")), f"{folder}/members")
 
     texts = texts.select("node", "text")
+    few = nodes.count() * BANDS        # pairs that are no more than the bands of all texts
     links = groups = None
     for turn in range(HUB_TURNS + 1):
-        if turn < HUB_TURNS and (turn == 0 or _cross_pairs(left) > left.count()):
+        if turn < HUB_TURNS and (turn == 0 or _cross_pairs(left) > few):
             order = F.xxhash64("node", F.lit(turn))
-            hubs = left.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
+            hubs = left.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "size", "component")).alias("hub"))
             left = salted_join(left, hubs, ["bucket"], ["node"], target_rows=_HOT).where(F.col("node") != F.col("hub.node"))
-            left = _saved(left.select("bucket", "node", "component", F.col("hub.node").alias("a"), F.col("hub.component").alias("of")), f"{folder}/left-{turn}")
-            pairs, last = left.where(F.col("component") != F.col("of")).select("a", "node"), False
+            left = _saved(left.select("bucket", "node", "size", "component", F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.component").alias("of")), f"{folder}/left-{turn}")
+            pairs, last = left.where((F.col("component") != F.col("of")) & _size_fits("size", "a_size")).select("a", "node"), False
         else:
             pairs = left.alias("l").join(left.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")) \
-                .select(F.col("l.node"), F.col("r.node"))
+                .where(_size_fits("l.size", "r.size")).select(F.col("l.node"), F.col("r.node"))
             last = True
         more = _confirmed(pairs.toDF("a", "b"), nodes, texts, f"{folder}/turn-{turn}")
         links = more if links is None else links.union(more)
@@ -200,9 +206,9 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if last:
             break
         # A hub has met all others of its bucket; buckets that are one group by now are finished too.
-        found = left.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        found = left.select("bucket", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = found.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two").select("bucket")
-        left = _saved(found.join(split, "bucket", "left_semi").select("bucket", "node", "component"), f"{folder}/open-{turn}")
+        left = _saved(found.join(split, "bucket", "left_semi").select("bucket", "node", "size", "component"), f"{folder}/open-{turn}")
 
     linked = nodes.select("node", "least").join(groups, "node")
     least = linked.groupBy("component").agg(F.min("least").alias("first"))
