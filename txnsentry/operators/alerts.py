@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsentry.functions.text import normalized_state
 from txnsentry.operators.rules import amount_outliers, location_mismatches
 from txnsentry.operators.summaries import confirmed_keys
 
@@ -160,7 +161,7 @@ FROM w LEFT JOIN v USING (week)
 
 
 def home_state_alert_rates(txn: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per home state: accounts, transactions and each rule's alerts and alert rate.
+    """Per home state, in capitals: accounts, transactions and each rule's alerts and alert rate.
 
     A state whose location-alert rate stands far above the others usually
     means travel or border shopping rather than fraud, a hint to tune the rule.
@@ -171,7 +172,7 @@ def home_state_alert_rates(txn: DataFrame, accounts: DataFrame) -> DataFrame:
     joined = (accounts.select("account_number", "state")
               .join(per_account, "account_number", "inner")
               .join(alerts, "account_number", "left"))
-    out = joined.groupBy(F.col("state").alias("home_state")).agg(
+    out = joined.groupBy(normalized_state(F.col("state")).alias("home_state")).agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("t").alias("transactions"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("amount_alerts"),
         F.coalesce(F.sum("l"), F.lit(0)).cast("long").alias("location_alerts"))
@@ -185,9 +186,9 @@ al AS (SELECT AccountNumber AS account_number, count(*) FILTER (WHERE r = 'a') A
               count(*) FILTER (WHERE r = 'l') AS l
        FROM (SELECT AccountNumber, 'a' AS r FROM amt UNION ALL SELECT AccountNumber, 'l' FROM loc) GROUP BY 1),
 t AS (SELECT account_number, count(*) AS t FROM txn_store GROUP BY 1)
-SELECT s.state AS home_state, count(*) AS accounts, sum(t.t) AS transactions,
+SELECT upper(trim(s.state, ' ')) AS home_state, count(*) AS accounts, sum(t.t) AS transactions,
        coalesce(sum(al.a), 0) AS amount_alerts, coalesce(sum(al.l), 0) AS location_alerts,
        coalesce(sum(al.a), 0) / sum(t.t) AS amount_rate, coalesce(sum(al.l), 0) / sum(t.t) AS location_rate
 FROM acct_store s JOIN t USING (account_number) LEFT JOIN al USING (account_number)
-GROUP BY s.state
+GROUP BY 1
 """
