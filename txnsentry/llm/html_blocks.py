@@ -69,6 +69,10 @@ _OTHER_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs pagination pager footer cookie cookies consent gdpr notice popup modal overlay newsletter "
     "subscribe subscription signup login share sharing social related recommended recommendations widget comment comments "
     "commentlist discussion disqus reply replies respond toolbar copyright disclaimer search".split())
+# Those that, joined to other words, also name layouts around an article: "content-sidebar", "menu-closed".
+_LAYOUT_NAMES = frozenset("ad ads banner sidebar menu nav navbar footer toolbar".split())
+# What follows these words in a name is a feature or a subject of the element: "content-with-sidebar", "category-social".
+_QUALIFIERS = frozenset("has with no without category cat tag topic".split())
 _ARTICLE_NAMES = frozenset("articlebody article-body article-content entry-content post-content post-body story-body".split())
 _WRAPPERS = frozenset("html body main".split())
 
@@ -92,6 +96,15 @@ class _Element(NamedTuple):
     tag: str
     article: bool
     other: bool
+    beside: bool        # in other text by a layout name, which does not hold for an article inside
+
+
+def _other_name(name: str) -> str:
+    """The word by which a class name or id stands for other text, its first part or its last; empty if none."""
+    parts = re.split(r"[-_:]+", name)
+    if parts[0] in _OTHER_NAMES:
+        return parts[0]
+    return parts[-1] if parts[-1] in _OTHER_NAMES and _QUALIFIERS.isdisjoint(parts) else ""
 
 
 def _opened(tag: str, attrs: str, inside: _Element) -> _Element:
@@ -100,16 +113,17 @@ def _opened(tag: str, attrs: str, inside: _Element) -> _Element:
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
     article = tag in ("article", "main") or given.get("role") == "main" or any(n in _ARTICLE_NAMES for n in names)
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-    named = tag not in _WRAPPERS and any(
-        not _OTHER_NAMES.isdisjoint(parts) and parts[0] not in ("has", "with", "no", "without")
-        for parts in (re.split(r"[-_:]+", name) for name in names))
-    other = (tag in _OTHER_TAGS or tag == "header" and not inside.article or given.get("role") in _OTHER_ROLES or hidden or named)
-    return _Element(tag, inside.article or article, inside.other or other)
+    # An article's own names tell its subjects and features, not what kind of text it holds.
+    marks = [] if article or tag in _WRAPPERS else [(name, word) for name in names if (word := _other_name(name))]
+    layout = [name for name, word in marks if word in _LAYOUT_NAMES and name != word]
+    other = (tag in _OTHER_TAGS or tag == "header" and not inside.article or given.get("role") in _OTHER_ROLES or hidden
+             or len(marks) > len(layout))
+    return _Element(tag, inside.article or article, inside.other or other, not article and (inside.beside or bool(layout)))
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space collapsed and character references decoded."""
-    stack = [_Element("", False, False)]
+    stack = [_Element("", False, False, False)]
     texts: list[str] = []
     linked: list[str] = []
     links = 0
@@ -118,7 +132,8 @@ def blocks(page: str) -> Iterator[Block]:
         words = html.unescape("".join(texts)).split()
         if words:
             in_links = len(html.unescape("".join(linked)).split())
-            yield Block(" ".join(words), len(words), min(1.0, in_links / len(words)), stack[-1].article, stack[-1].other)
+            inside = stack[-1]
+            yield Block(" ".join(words), len(words), min(1.0, in_links / len(words)), inside.article, inside.other or inside.beside)
         texts.clear()
         linked.clear()
 
