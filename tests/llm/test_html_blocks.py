@@ -35,3 +35,11 @@ def test_named_parts_beside_and_inside_an_article_are_left_out(tree, mark):
 def test_comments_are_no_articles_of_their_own(tree):
     page = f'<article><p>{STORY}</p></article><div class="comments-area"><article class="comment-body"><p>{OTHER}</p></article></div>'
     assert main_text(page, tree) == STORY
+
+
+def test_linked_text_of_an_article_stays_but_not_its_menus(tree):
+    entries = ["Tide tables", "Boats", "The old pier", "Maps"]
+    links = "<ul>" + "".join(f'<li><a href="/{i}">{entry}</a></li>' for i, entry in enumerate(entries)) + "</ul>"
+    linked = " ".join([STORY] * 3)
+    page = f'<article><h2>Further reading</h2><p><a href="/all">{linked}</a></p><p>See also</p>{links}<nav>{links}</nav><div class="menu">{links}</div></article>'
+    assert main_text(page, tree).split("\n") == ["Further reading", linked, "See also", *entries]

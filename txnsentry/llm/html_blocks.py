@@ -34,8 +34,8 @@ LABELLED_BLOCKS = (
     (22, .6, 60, 1., 5, 1., 1, 0, 1), (60, 1., 5, .0, 60, 1., 1, 0, 1), (22, 1., 0, .0, 5, 1., 1, 0, 1),
     (60, .6, 3, 1., 4, 1., 1, 0, 1), (3, 1., 5, .0, 5, 1., 1, 0, 1), (2, 1., 30, 1., 30, .0, 1, 0, 1), (4, 1., 30, .0, 0, .0, 1, 0, 1),
     (4, .6, 5, 1., 2, 1., 1, 0, 1), (40, .8, 6, .0, 2, 1., 1, 0, 1), (3, 1., 2, 1., 50, .1, 1, 0, 1),
-    # rows of links inside an article
-    (2, 1., 2, 1., 2, 1., 1, 0, 0), (1, 1., 1, 1., 3, 1., 1, 0, 0), (4, 1., 5, 1., 2, 1., 1, 0, 0),
+    # lists of links inside an article
+    (2, 1., 2, 1., 2, 1., 1, 0, 1), (1, 1., 1, 1., 3, 1., 1, 0, 1), (4, 1., 5, 1., 2, 1., 1, 0, 1),
     # article text of pages that mark no article
     (45, .0, 50, .0, 60, .0, 0, 0, 1), (80, .1, 3, .0, 30, .0, 0, 0, 1), (25, .0, 2, 1., 40, .1, 0, 0, 1),
     (6, .0, 4, .0, 70, .0, 0, 0, 1), (3, .0, 40, .0, 55, .0, 0, 0, 1), (120, .02, 1, 1., 2, 1., 0, 0, 1),
