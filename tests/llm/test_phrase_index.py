@@ -67,3 +67,15 @@ def test_an_empty_benchmark_leaves_all_clean(spark, tables):
 def test_terms_near_each_other(spark):
     postings = spark.createDataFrame([(1, 0, "a"), (1, 3, "b"), (1, 9, "b"), (2, 5, "b"), (2, 7, "a"), (3, 1, "a")], "node int, at int, term string")
     assert sorted(map(tuple, find_near(postings, ("a", "b"), 3).collect())) == [(1, 0, 3), (2, 7, 5)]
+
+
+def test_reworded_passages_are_near_their_items(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve kestrel juniper"
+    docs = [(0, passage), (1, "a juniper and a kestrel"), (2, "kestrel " + "a " * 12 + "juniper"), (3, "one two three"), (4, None), (5, "a juniper and a kestrel")]
+    common = [(10 + i, " ".join(passage.split()[:12])) for i in range(6)]
+    items = spark.createDataFrame([(7, passage), (8, "word"), (9, "")], "item_id long, text string")
+    found = contamination(spark.createDataFrame(docs + common, "doc_id long, text string"), items, near=True)
+    rows = {row.doc_id: row for row in found.collect()}
+    assert {key for key, row in rows.items() if row.near_items == ["7"]} == {0, 1, 5}
+    assert all(row.near_items == [] for key, row in rows.items() if key not in (0, 1, 5))
+    assert rows[0]["items"] == ["7"] and rows[1]["items"] == [] and rows[1].n_hit == 0 and not rows[1].contaminated

@@ -46,11 +46,11 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Benchmark words in each document, and the items that they come from."""
+    """Benchmark words in each document, the items that they come from, and items whose rare terms stand close together in it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text"))
+    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text"), near=True)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
