@@ -19,14 +19,17 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.operators.skew import hot_from_counts, salted_join
 
 LEAST_REVISIT_BYTES = 100
-ARCHIVE_BYTES = 32 << 20        # payload bytes in one written archive, on average
+ARCHIVE_BYTES = 32 << 20        # record bytes after which a written archive ends; readers hold whole archives
 _BATCH_BYTES = 8 << 20          # payload bytes handed from Python to Spark at once
 _GAP = "\r\n\r\n"
 
@@ -178,6 +181,18 @@ def to_warc(arc: DataFrame, order: Column | None = None) -> DataFrame:
     return arc.join(revisits, "record_id", "left").select(record.alias("record"))
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write WARC records as gzip archives into a new folder."""
-    records.write.option("lineSep", _GAP).option("compression", "gzip").text(path)
+def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write WARC records as gzip archives into a new folder.
+
+    An archive ends with the record that reaches ``archive_bytes``, before
+    compression.  The n-th archives of all tasks share a subfolder.
+    """
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64)
+            begins = held + np.cumsum(sizes) - sizes
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(begins // archive_bytes)], names=["record", "archive"])
+            held += int(sizes.sum())
+
+    records.select("record").mapInArrow(numbered, "record string, archive long").write.partitionBy("archive").option("lineSep", _GAP).option("compression", "gzip").text(path)
