@@ -14,7 +14,7 @@ from txnsentry.llm.near_copies import drop_near_copies
 from txnsentry.llm.neighbour_votes import fit_quality, quality_score
 from txnsentry.llm.phrase_index import drop_contaminated
 from txnsentry.llm.piece_lattice import encode_texts
-from txnsentry.llm.queries import learnt_from, vocabulary_file
+from txnsentry.llm.queries import SEGMENTATIONS, learnt_from, vocabulary_file
 from txnsentry.session import new_work_dir
 
 
@@ -35,8 +35,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Vocabulary pieces of each document."""
-    return encode_texts(docs, vocabulary_file())
+    """Vocabulary pieces of each document, with its next best segmentations."""
+    return encode_texts(docs, vocabulary_file(), n_best=SEGMENTATIONS)
 
 
 STAGES = [

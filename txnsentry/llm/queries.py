@@ -25,6 +25,7 @@ URL_RULES = (
 )
 
 SHARD_BYTES = 8 << 20
+SEGMENTATIONS = 4                  # ways to split a text into pieces, the best one included
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary pieces of every document with its next three segmentations, checked by decoding them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, vocabulary_file(), n_best=4)
+    encoded = encode_texts(docs, vocabulary_file(), n_best=SEGMENTATIONS)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "alternatives",
         F.sha2(decode_ids(encoded, vocabulary_file()), 256).alias("decoded_sha256"))
