@@ -6,10 +6,13 @@ pair's signatures are compared batch by batch, and the pair is dropped as soon a
 the posterior chance that it is similar enough falls below ``MISSED``.  Pairs that
 survive all batches are confirmed on their full sets.
 
-Equal texts are one node from the start.  In each bucket one node after another
-is the hub that all others outside its group are compared with.  Once few pairs of
-different groups remain, these are compared directly.  So a large group of copies
-costs a few pairs for each member, and no link between different groups is lost.
+Equal texts are one node from the start.  The bands are worked through in parts:
+in each bucket of a part one node is the hub that all others are compared with, and
+what they join is one group from then on, so a large group of copies costs a few
+pairs for each member.  What is left are texts that share a band and are in different
+groups.  A text can be similar to another only as far as its shingles occur outside
+its group; those that fall short of the threshold are dropped, and the rest are
+compared whenever they share a longer band, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsentry.llm.rolling import RunHasher
+from txnsentry.llm.rolling import RunHasher, mix
 from txnsentry.operators.skew import salted_join
 from txnsentry.session import new_work_dir
 
@@ -30,7 +33,9 @@ SHINGLE = 5
 SIMILARITY = 75                    # per cent of the union that two sets share at least
 BANDS, ROWS = 48, 5                # a pair at the threshold shares no band once in 400,000
 MISSED = 1e-6                      # chance at which a candidate counts as not similar
-HUB_TURNS = 8                      # hubs of a bucket, at most, before all pairs of its groups are compared
+HUB_BANDS = (4, 12, 32)            # bands whose buckets are compared with a hub together; all bands in the end
+LONG_BANDS, LONG_ROWS = 240, 10    # drawn from the same signatures: a pair at the threshold shares none once in 10,000
+PRUNINGS = 2                       # times that texts without enough shared shingles are dropped
 _NAMED = 500_000                   # nodes (16 bytes each) that are broadcast to pick their texts; more are joined
 _BATCH = 12                        # signature values compared at a time
 _CHUNK = 4096                      # shingles hashed at once: bounds memory for very long texts
@@ -39,6 +44,7 @@ _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LONG = np.array([_random.choice(BANDS * ROWS, LONG_ROWS, replace=False) for _ in range(LONG_BANDS)])
 
 
 def shingles(text: str | None, hasher: RunHasher) -> np.ndarray:
@@ -74,7 +80,14 @@ def _sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hasher = RunHasher()
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "values": [shingles(t, hasher).tobytes() for t in batch["text"]]})
+        yield pd.DataFrame({"node": batch["node"], "values": [shingles(t, hasher).view(np.int64) for t in batch["text"]]})
+
+
+def _long_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.pop("signature")), dtype=np.uint16).reshape(len(batch), -1).astype(np.uint64)
+        for band, columns in enumerate(_LONG):
+            yield batch.assign(bucket=mix((values[:, columns] * _FACTORS[:LONG_ROWS]).sum(axis=1) + np.uint64(band)).view(np.int64))
 
 
 @cache
@@ -103,8 +116,7 @@ def _plausible(one: pd.Series, other: pd.Series) -> pd.Series:
 
 
 def _similar(one: pd.Series, other: pd.Series) -> pd.Series:
-    def linked(x: bytes, y: bytes) -> bool:
-        a, b = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+    def linked(a: np.ndarray, b: np.ndarray) -> bool:
         both = np.sort(np.concatenate([a, b]), kind="stable")
         shared = int((both[1:] == both[:-1]).sum())
         return 100 * shared >= SIMILARITY * (len(both) - shared)
@@ -123,27 +135,23 @@ def _both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, close: DataFrame, folder: str) -> DataFrame:
     """The candidate pairs that are similar: pruned by signatures, then checked on full sets."""
-    pairs = _saved(pairs.distinct(), f"{folder}/candidates")
-    likely = _saved(_both(pairs, nodes, "signature").where(F.pandas_udf(_plausible, "boolean")("x", "y")).select("a", "b"), f"{folder}/likely")
-    ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    ends = _saved(ends, f"{folder}/ends")
-    ends = F.broadcast(ends) if ends.count() <= _NAMED else ends
-    sets = texts.join(ends, "node", "left_semi").mapInPandas(_sets, "node binary, values binary").dropDuplicates(["node"])
-    sets = _saved(sets, f"{folder}/sets")
-    return _saved(_both(likely, sets, "values").where(F.pandas_udf(_similar, "boolean")("x", "y")).select("a", "b"), f"{folder}/links")
+    pairs = _saved(pairs.toDF("a", "b").distinct(), f"{folder}/candidates")
+    likely = _saved(_both(pairs, close, "signature").where(F.pandas_udf(_plausible, "boolean")("x", "y")).select("a", "b"), f"{folder}/likely")
+    return _saved(_both(likely, close, "values").where(F.pandas_udf(_similar, "boolean")("x", "y")).select("a", "b"), f"{folder}/links")
 
 
-def _components(links: DataFrame, folder: str) -> DataFrame:
+def _components(links: DataFrame, folder: str, steps: int = 1 << 30) -> DataFrame:
     """``node``, ``component``: the smallest node that each linked node can reach.
 
     Labels fall to the smallest neighbouring label, then to that label's own
-    label, until none changes.
+    label, until none changes.  With fewer ``steps`` equal labels still mean one
+    component, but a component may have several.
     """
     edges = _saved(links.union(links.select("b", "a")).toDF("node", "to").distinct(), f"{folder}/edges")
     labels = _saved(edges.groupBy("node").agg(F.least("node", F.min("to")).alias("component")), f"{folder}/labels-0")
-    for step in range(1, 1 << 30):
+    for step in range(1, steps + 1):
         near = salted_join(edges, labels, ["node"], ["to"], target_rows=_HOT).groupBy(F.col("to").alias("node")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
@@ -152,7 +160,8 @@ def _components(links: DataFrame, folder: str) -> DataFrame:
             f"{folder}/labels-{step}")
         labels = after.select("node", "component")
         if after.where("changed").isEmpty():
-            return labels
+            break
+    return labels
 
 
 def text_key(text: Column) -> Column:
@@ -165,11 +174,41 @@ def _size_fits(one: str, other: str) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILARITY
 
 
-def _cross_pairs(members: DataFrame) -> int:
-    """Pairs of different groups within all buckets."""
-    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("bucket").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return int(sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("squares"))).first()[0] or 0) // 2
+def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with the group of each node, which is itself unless it is linked."""
+    if groups is None:
+        return members.withColumn("component", F.col("node"))
+    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _mixed(members: DataFrame, key: str, *also: Column) -> DataFrame:
+    """The values of ``key`` that occur in more than one group."""
+    return members.groupBy(key).agg(F.min("component").alias("one"), F.max("component").alias("two"), *also).where("one < two").drop("one", "two")
+
+
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Every member of a bucket with one node of another group: the bucket's first one in an order that all buckets share."""
+    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "component")).alias("hub")
+    met = salted_join(members, _mixed(members, "bucket", hub), ["bucket"], ["node"], target_rows=_HOT)
+    return met.where((F.col("component") != F.col("hub.component")) & _size_fits("size", "hub.size")).select("node", "hub.node")
+
+
+def _rest_pairs(members: DataFrame, close: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """Pairs of different groups that may still be similar."""
+    members = _grouped(members, groups)
+    still = members.join(_mixed(members, "bucket"), "bucket", "left_semi").select("node", "component").distinct()
+    rest = _saved(close.join(still, "node"), f"{folder}/rest-0")
+    for turn in range(1, PRUNINGS + 1):
+        every = rest.select("node", "component", F.explode("values").alias("shingle"))
+        common = every.join(_mixed(every, "shingle"), "shingle", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+        rest = _saved(rest.drop("common").join(common, "node").where(F.col("common") * 100 >= F.col("size") * SIMILARITY), f"{folder}/rest-{turn}")
+    fields = "node binary, size long, common long, component binary"
+    met = _saved(rest.select("node", "size", "common", "component", "signature").mapInPandas(_long_buckets, f"{fields}, bucket long"), f"{folder}/long")
+    met = met.join(_mixed(met, "bucket"), "bucket", "left_semi")
+    # Of two similar sets the overlap is at least this share of both sizes together.
+    overlap = (F.least("l.common", "r.common") * (100 + SIMILARITY)) >= (F.col("l.size") + F.col("r.size")) * SIMILARITY
+    return met.alias("l").join(met.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component") & overlap) \
+        .select("l.node", "r.node")
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -182,33 +221,25 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.first("signature").alias("signature"), F.first("n_shingles").alias("size"), F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("least")), f"{folder}/nodes")
     width = 2 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])
-    buckets = nodes.select("node", "size", F.explode(bands).alias("bucket"))
+    buckets = nodes.select("node", "size", F.posexplode(bands).alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("two")).where("one < two").select("bucket")
-    left = _saved(salted_join(buckets, shared, ["bucket"], ["node"], target_rows=_HOT).withColumn("component", F.col("node")), f"{folder}/members")
+    members = _saved(salted_join(buckets, shared, ["bucket"], ["node"], target_rows=_HOT), f"{folder}/members")
+
+    named = _saved(members.select("node").distinct(), f"{folder}/named")
+    named = F.broadcast(named) if named.count() <= _NAMED else named
+    sets = texts.select("node", "text").join(named, "node", "left_semi").mapInPandas(_sets, "node binary, values array<long>").dropDuplicates(["node"])
+    close = _saved(nodes.select("node", "size", "signature").join(sets, "node"), f"{folder}/close")
 
-    texts = texts.select("node", "text")
-    few = nodes.count() * BANDS        # pairs that are no more than the bands of all texts
     links = groups = None
-    for turn in range(HUB_TURNS + 1):
-        if turn < HUB_TURNS and (turn == 0 or _cross_pairs(left) > few):
-            order = F.xxhash64("node", F.lit(turn))
-            hubs = left.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "size", "component")).alias("hub"))
-            left = salted_join(left, hubs, ["bucket"], ["node"], target_rows=_HOT).where(F.col("node") != F.col("hub.node"))
-            left = _saved(left.select("bucket", "node", "size", "component", F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.component").alias("of")), f"{folder}/left-{turn}")
-            pairs, last = left.where((F.col("component") != F.col("of")) & _size_fits("size", "a_size")).select("a", "node"), False
-        else:
-            pairs = left.alias("l").join(left.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")) \
-                .where(_size_fits("l.size", "r.size")).select(F.col("l.node"), F.col("r.node"))
-            last = True
-        more = _confirmed(pairs.toDF("a", "b"), nodes, texts, f"{folder}/turn-{turn}")
+    done = 0
+    for turn, count in enumerate(HUB_BANDS):
+        part = _grouped(members.where(F.col("band").between(done, done + count - 1)), groups)
+        more = _confirmed(_hub_pairs(part, turn), close, f"{folder}/turn-{turn}")
         links = more if links is None else links.union(more)
-        groups = _components(links, f"{folder}/groups-{turn}")
-        if last:
-            break
-        # A hub has met all others of its bucket; buckets that are one group by now are finished too.
-        found = left.select("bucket", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = found.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two").select("bucket")
-        left = _saved(found.join(split, "bucket", "left_semi").select("bucket", "node", "size", "component"), f"{folder}/open-{turn}")
+        groups = _components(links, f"{folder}/groups-{turn}", steps=2)
+        done += count
+    links = links.union(_confirmed(_rest_pairs(members, close, groups, folder), close, f"{folder}/rest"))
+    groups = _components(links, f"{folder}/groups")
 
     linked = nodes.select("node", "least").join(groups, "node")
     least = linked.groupBy("component").agg(F.min("least").alias("first"))
