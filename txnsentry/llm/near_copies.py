@@ -33,9 +33,8 @@ SHINGLE = 5
 SIMILARITY = 75                    # per cent of the union that two sets share at least
 BANDS, ROWS = 48, 5                # a pair at the threshold shares no band once in 400,000
 MISSED = 1e-6                      # chance at which a candidate counts as not similar
-HUB_BANDS = (4, 12, 32)            # bands whose buckets are compared with a hub together; all bands in the end
+HUB_BANDS = (4, 12)                # bands whose buckets are compared with a hub together, before the rest is looked at
 LONG_BANDS, LONG_ROWS = 240, 10    # drawn from the same signatures: a pair at the threshold shares none once in 10,000
-PRUNINGS = 2                       # times that texts without enough shared shingles are dropped
 _NAMED = 500_000                   # nodes (16 bytes each) that are broadcast to pick their texts; more are joined
 _BATCH = 12                        # signature values compared at a time
 _CHUNK = 4096                      # shingles hashed at once: bounds memory for very long texts
@@ -193,22 +192,42 @@ def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
     return met.where((F.col("component") != F.col("hub.component")) & _size_fits("size", "hub.size")).select("node", "hub.node")
 
 
-def _rest_pairs(members: DataFrame, close: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """Pairs of different groups that may still be similar."""
-    members = _grouped(members, groups)
+def _hopeful(texts: DataFrame) -> DataFrame:
+    """The texts of which enough shingles occur in other groups, with their number as ``common``."""
+    every = texts.select("node", "component", F.explode("values").alias("shingle"))
+    common = every.join(_mixed(every, "shingle"), "shingle", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    return texts.join(common, "node").where(F.col("common") * 100 >= F.col("size") * SIMILARITY)
+
+
+def _fitting(met: DataFrame) -> DataFrame:
+    """Members of long buckets for which the smallest set there, and the most that any shares, still allow a link."""
+    limits = _mixed(met, "bucket", F.min("size").alias("least"), F.max("common").alias("most"))
+    return met.join(limits, "bucket").where(_overlap_fits("common", "most", "size", "least")).drop("least", "most")
+
+
+def _overlap_fits(common: str, other_common: str, size: str, other_size: str) -> Column:
+    """Whether two sets can overlap enough: for similar ones it is at least a fixed share of both sizes together."""
+    return F.least(common, other_common) * (100 + SIMILARITY) >= (F.col(size) + F.col(other_size)) * SIMILARITY
+
+
+def _rest_links(members: DataFrame, close: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The links between groups that ``links`` leave apart."""
+    # Groups must be whole here: parts of one would meet as if they were strangers.
+    members = _grouped(members, _components(links, f"{folder}/groups-0"))
     still = members.join(_mixed(members, "bucket"), "bucket", "left_semi").select("node", "component").distinct()
-    rest = _saved(close.join(still, "node"), f"{folder}/rest-0")
-    for turn in range(1, PRUNINGS + 1):
-        every = rest.select("node", "component", F.explode("values").alias("shingle"))
-        common = every.join(_mixed(every, "shingle"), "shingle", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
-        rest = _saved(rest.drop("common").join(common, "node").where(F.col("common") * 100 >= F.col("size") * SIMILARITY), f"{folder}/rest-{turn}")
-    fields = "node binary, size long, common long, component binary"
-    met = _saved(rest.select("node", "size", "common", "component", "signature").mapInPandas(_long_buckets, f"{fields}, bucket long"), f"{folder}/long")
-    met = met.join(_mixed(met, "bucket"), "bucket", "left_semi")
-    # Of two similar sets the overlap is at least this share of both sizes together.
-    overlap = (F.least("l.common", "r.common") * (100 + SIMILARITY)) >= (F.col("l.size") + F.col("r.size")) * SIMILARITY
-    return met.alias("l").join(met.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component") & overlap) \
-        .select("l.node", "r.node")
+    rest = _saved(_hopeful(close.join(still, "node")), f"{folder}/open")
+    long = rest.select("node", "size", "common", "component", "signature").mapInPandas(
+        _long_buckets, "node binary, size long, common long, component binary, bucket long")
+    long = _saved(_fitting(long), f"{folder}/long")
+    found = _confirmed(_hub_pairs(long, len(HUB_BANDS)), close, f"{folder}/hubs")
+
+    groups = _components(links.union(found), f"{folder}/groups-1")
+    rest = rest.drop("common", "component").join(long.select("node").distinct(), "node")
+    rest = _saved(_hopeful(_grouped(rest, groups)).select("node", "common", "component"), f"{folder}/left")
+    met = _saved(_fitting(long.drop("common", "component").join(rest, "node")), f"{folder}/met")
+    pairs = met.alias("l").join(met.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")
+                                & _overlap_fits("l.common", "r.common", "l.size", "r.size"))
+    return found.union(_confirmed(pairs.select("l.node", "r.node"), close, f"{folder}/pairs"))
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -236,9 +255,9 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         part = _grouped(members.where(F.col("band").between(done, done + count - 1)), groups)
         more = _confirmed(_hub_pairs(part, turn), close, f"{folder}/turn-{turn}")
         links = more if links is None else links.union(more)
-        groups = _components(links, f"{folder}/groups-{turn}", steps=2)
         done += count
-    links = links.union(_confirmed(_rest_pairs(members, close, groups, folder), close, f"{folder}/rest"))
+        groups = _components(links, f"{folder}/groups-{turn}", steps=2)
+    links = links.union(_rest_links(members, close, links, f"{folder}/rest"))
     groups = _components(links, f"{folder}/groups")
 
     linked = nodes.select("node", "least").join(groups, "node")

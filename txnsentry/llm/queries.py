@@ -13,6 +13,8 @@ from txnsentry.llm.near_copies import near_copies
 from txnsentry.llm.neighbour_votes import fit_quality, quality_score
 from txnsentry.llm.phrase_index import contamination
 from txnsentry.llm.piece_lattice import decode_ids, encode_texts
+from txnsentry.llm.source_mix import mix_sources
+from txnsentry.llm.token_bridge import align_tokens, weigh_links
 from txnsentry.llm.url_rules import Rule, judge_urls
 
 # Where crawled pages are welcome, by host and path.
@@ -25,6 +27,8 @@ URL_RULES = (
 )
 
 SHARD_BYTES = 8 << 20
+SOURCE_WEIGHTS = (3, 1, 2)         # of the sources in order of their names, in turn
+MIX_SHARE = 1.5                    # words of the mix for each word of the documents
 SEGMENTATIONS = 4                  # ways to split a text into pieces, the best one included
 
 
@@ -86,6 +90,22 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(decode_ids(encoded, vocabulary_file()), 256).alias("decoded_sha256"))
 
 
+def document_token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual these matches are."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    byte_pairs = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = align_tokens(docs, byte_pairs, vocabulary_file()).select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "links")
+    return weigh_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
 def vocabulary_file() -> str:
     """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
