@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from txnsentry.operators import alerts as A
 from txnsentry.operators import baseline as B
 from txnsentry.operators import iterative as I
+from txnsentry.operators import merchants as M
 from txnsentry.operators import ordered as O
 from txnsentry.operators import rules as R
 from txnsentry.operators import summaries as S
 from txnsentry.operators import validate as V
 from txnsentry.plans import history as H
 from txnsentry.plans import load as L
+from txnsentry.plans.nightly import write_alert_log
 from txnsentry.plans.screening import screening_run as _screening_run
+from txnsentry.schemas import ACCOUNT_KEY, TRANSACTION_KEY
 from txnsentry.sinks import report as P
 from txnsentry.sources import lines as LN
 from txnsentry.sources import tables as TB
@@ -113,31 +116,25 @@ def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the store, append the delivery to the copy (rejects quarantined), return the appended rows."""
+    """Write the delivery's new rows beside the store, with rejects and counts, and return them."""
     out = new_work_dir(spark, "append-transactions")
-    TB.txn_store(spark, tables_dir).write.parquet(f"{out}/txn_store")
-    L.append_delivery(spark, _txn_lines(spark, tables_dir), f"{out}/txn_store", f"{out}/quarantine",
-                      f"{out}/appended")
+    L.add_rows_beside(V.classify_transaction_lines(_txn_lines(spark, tables_dir)), TB.txn_store(spark, tables_dir), TRANSACTION_KEY, [],
+                      f"{out}/appended", f"{out}/quarantine", f"{out}/counts")
     return spark.read.parquet(f"{out}/appended")
 
 
 def append_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the account table, append newly delivered accounts to the copy, return the appended rows."""
+    """Write newly delivered accounts beside the account table, with rejects and counts, and return them."""
     out = new_work_dir(spark, "append-accounts")
-    TB.acct_store(spark, tables_dir).write.parquet(f"{out}/acct_store")
-    stored = spark.read.parquet(f"{out}/acct_store")
-    new = L.append_accounts(_acct_lines(spark, tables_dir), stored)
-    new.write.parquet(f"{out}/appended")
-    L.append_rows(spark, spark.read.parquet(f"{out}/appended"), f"{out}/acct_store")
+    L.add_rows_beside(V.classify_account_lines(_acct_lines(spark, tables_dir)), TB.acct_store(spark, tables_dir), ACCOUNT_KEY, [],
+                      f"{out}/appended", f"{out}/quarantine", f"{out}/counts")
     return spark.read.parquet(f"{out}/appended")
 
 
 def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge into a copy of the account table, replacing it, and return the merged table."""
+    """Write and return the account table with the latest delivery of each account merged in."""
     out = new_work_dir(spark, "upsert-accounts")
-    TB.acct_store(spark, tables_dir).write.parquet(f"{out}/acct_store")
-    merged = L.upsert_accounts(_acct_lines(spark, tables_dir), spark.read.parquet(f"{out}/acct_store"))
-    L.replace_table(spark, merged, f"{out}/acct_store")
+    L.upsert_accounts(_acct_lines(spark, tables_dir), TB.acct_store(spark, tables_dir)).write.parquet(f"{out}/acct_store")
     return spark.read.parquet(f"{out}/acct_store")
 
 
@@ -374,16 +371,15 @@ def weekly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescreen_touched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On copies of the store and of its alerts: append the delivery, replace touched accounts' alerts.
+    """Take in the delivery beside the store and replace the touched accounts' alerts in a table of alerts.
 
     Returns the new alerts of the touched accounts.
     """
     from txnsentry.plans.rescreen import rescreen_after_delivery
     txn, acct = _store(spark, tables_dir)
     out = new_work_dir(spark, "rescreen")
-    txn.write.parquet(f"{out}/txn_store")
     R.amount_outliers(txn, acct).write.parquet(f"{out}/alerts")
-    rescreen_after_delivery(spark, _txn_lines(spark, tables_dir), f"{out}/txn_store", acct,
+    rescreen_after_delivery(spark, _txn_lines(spark, tables_dir), TB.table_path(tables_dir, "txn_store"), acct,
                             f"{out}/alerts", f"{out}/work")
     touched = spark.read.parquet(f"{out}/work/appended").select(
         F.col("account_number").alias("AccountNumber")).distinct()
@@ -391,6 +387,13 @@ def rescreen_touched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
     return alerts.join(touched, "AccountNumber", "left_semi").select(*R.AMOUNT_COLUMNS)
 
 
+def nightly_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each alert was raised and cleared, had the tables been screened after every day's deliveries."""
+    out = new_work_dir(spark, "nightly-alerts")
+    write_alert_log(spark, _txn_lines(spark, tables_dir), _acct_lines(spark, tables_dir), *_store(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/alert_log")
+
+
 def alert_changes_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount alerts a delivery creates or clears."""
     from txnsentry.operators.incremental import alert_changes_after_append as run
@@ -448,20 +451,35 @@ def screening_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on stored transactions, save the model, score the delivered rows and write the scores."""
-    from txnsentry.operators import models as M
+    from txnsentry.operators import models
     txn, acct = _store(spark, tables_dir)
     out = new_work_dir(spark, "fraud-model")
-    model = M.train_fraud_model(txn, acct, TB.fraud_cases(spark, tables_dir))
+    model = models.train_fraud_model(txn, acct, TB.fraud_cases(spark, tables_dir))
     model.write().save(f"{out}/model")
     delivered = V.load_transactions(_txn_lines(spark, tables_dir))
-    M.score_transactions(model, delivered, txn, acct).write.parquet(f"{out}/scores")
+    models.score_transactions(model, delivered, txn, acct).write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 
 def account_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means segments of accounts by spending size, mix and timing."""
-    from txnsentry.operators import models as M
-    return M.account_spend_clusters(*_store(spark, tables_dir))
+    from txnsentry.operators import models
+    return models.account_spend_clusters(*_store(spark, tables_dir))
+
+
+def alert_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert of both rules with the number of its fraud reports and the outcome of the latest."""
+    return A.alert_dispositions(*_store(spark, tables_dir), TB.fraud_cases(spark, tables_dir))
+
+
+def merchant_full_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's full name, recovered from its raw descriptors."""
+    return M.merchant_full_names(_txn_lines(spark, tables_dir))
+
+
+def merchant_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where fraud victims had paid before their fraud began."""
+    return M.merchant_compromise_points(TB.txn_store(spark, tables_dir), TB.fraud_cases(spark, tables_dir))
 
 
 def home_state_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsentry.functions.text import normalized_state
-from txnsentry.operators.rules import amount_outliers, location_mismatches
+from txnsentry.functions.text import normalized_outcome, normalized_state
+from txnsentry.operators.rules import AMOUNT_OUTLIERS_SQL, LOCATION_MISMATCHES_SQL, amount_outliers, location_mismatches
 from txnsentry.operators.summaries import confirmed_keys
 
 KEY = ["AccountNumber", "TransactionNumber"]
@@ -42,6 +42,18 @@ def alert_summary_by_account(txn: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.coalesce(F.col("transactions"), F.lit(0)).cast("long").alias("transactions")))
 
 
+def alert_dispositions(txn: DataFrame, accounts: DataFrame, cases: DataFrame) -> DataFrame:
+    """Every alert with its number of fraud reports, and the latest one with its outcome."""
+    latest = F.max(F.struct("opened_at", "case_id", normalized_outcome(F.col("outcome")).alias("status")))
+    reported = cases.where("tran_number is not null").groupBy(
+        F.col("account_number").alias("AccountNumber"), F.col("tran_number").alias("TransactionNumber")).agg(
+        F.count(F.lit(1)).alias("cases"), latest.alias("latest"))
+    alerts = amount_outliers(txn, accounts).select(F.lit("amount").alias("rule"), *KEY, "Name").unionByName(
+        location_mismatches(txn, accounts).select(F.lit("location").alias("rule"), *KEY, "Name"))
+    return alerts.join(reported, KEY, "left").select(
+        "rule", *KEY, "Name", F.coalesce("cases", F.lit(0)).alias("cases"), F.col("latest.case_id").alias("latest_case"), "latest.status")
+
+
 def top_merchants_by_alerts(txn: DataFrame, accounts: DataFrame, top: int = 20) -> DataFrame:
     counts = amount_outliers(txn, accounts).groupBy("Merchant").agg(
         F.count(F.lit(1)).alias("alerts"), F.countDistinct("AccountNumber").alias("accounts"))
@@ -192,3 +204,18 @@ SELECT upper(trim(s.state, ' ')) AS home_state, count(*) AS accounts, sum(t.t) A
 FROM acct_store s JOIN t USING (account_number) LEFT JOIN al USING (account_number)
 GROUP BY 1
 """
+
+ALERT_DISPOSITIONS_SQL = f"""
+WITH alerts AS (
+  SELECT 'amount' AS rule, AccountNumber, TransactionNumber, Name FROM ({AMOUNT_OUTLIERS_SQL})
+  UNION ALL
+  SELECT 'location', AccountNumber, TransactionNumber, Name FROM ({LOCATION_MISMATCHES_SQL})),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY account_number, tran_number) AS cases,
+         row_number() OVER (PARTITION BY account_number, tran_number ORDER BY opened_at DESC, case_id DESC) AS place
+  FROM fraud_cases WHERE tran_number IS NOT NULL)
+SELECT a.rule, a.AccountNumber, a.TransactionNumber, a.Name, coalesce(r.cases, 0) AS cases, r.case_id AS latest_case,
+       lower(trim(r.outcome, ' ')) AS status
+FROM alerts a LEFT JOIN ranked r
+  ON r.account_number = a.AccountNumber AND r.tran_number = a.TransactionNumber AND r.place = 1
+"""

@@ -5,9 +5,10 @@ first reason that applies.  A valid line whose key was already taken by an
 earlier valid line (by ``landed_at``, ``file_name``, ``line_no``) is rejected
 as ``duplicate_key``; an invalid line never claims a key.
 
-De-duplication is an aggregate of the earliest valid line per key joined
-back to the lines, so neither a busy account nor a key delivered very many
-times concentrates rows in one task.
+De-duplication is an aggregate of the earliest valid line of each repeated key,
+joined back to the lines.  Few keys repeat, so the lines themselves usually stay
+where they are; where they must move, keys delivered very many times have been
+dealt with before and are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.functions import cleanse as C
+from txnsentry.operators.skew import DEFAULT_TARGET_ROWS
 from txnsentry.schemas import ACCOUNT_COLUMNS, DELIVERY_ORDER, TRANSACTION_COLUMNS
 from txnsentry.sources.lines import account_fields, transaction_fields
 
@@ -37,13 +39,13 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
+def _mark_duplicates(checked: DataFrame, key: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``reject_reason``: the first check failure, else 'duplicate_key' for later copies.
 
-    The earliest valid line of each key is found with an aggregate (combined
-    map-side, so a key with very many copies never gathers them in one task)
-    and joined back on the key; adaptive execution splits the join partition
-    of a key with very many copies.  Invalid lines claim no key.
+    The earliest valid line of each key with several is found with an aggregate
+    (combined map-side) and joined back on the key.  Invalid lines claim no key.
+    Keys with more than ``target_rows`` valid lines are few enough to broadcast;
+    their lines then get a key of their own for the join with all other keys.
 
     The join runs on the key with nulls replaced by a number of the line's own,
     outside the range of keys, so lines that cannot be parsed spread over all
@@ -55,10 +57,14 @@ def _mark_duplicates(checked: DataFrame, key: list[str]) -> DataFrame:
     join_key = [f"_jk{i}" for i in range(len(key))]
     keyed = checked.select("*", *[F.coalesce(F.col(k).cast("long"), _no_key()).alias(j)
                                   for k, j in zip(key, join_key)])
-    firsts = keyed.groupBy(*join_key).agg(F.min(F.when(valid, order)).alias("_first")) \
-        .where(F.col("_first").isNotNull())
-    marked = keyed.join(firsts, join_key, "left")
-    later_copy = valid & (order != F.col("_first"))
+    firsts = keyed.groupBy(*join_key).agg(F.min(F.when(valid, order)).alias("_first"), F.count_if(valid).alias("_copies")) \
+        .where(F.col("_copies") > 1)
+    busy = F.broadcast(firsts.where(F.col("_copies") > target_rows).select(*join_key, F.col("_first").alias("_busy_first")))
+    others = firsts.where(F.col("_copies") <= target_rows).drop("_copies")
+    spread = keyed.join(busy, join_key, "left").withColumns(
+        {j: F.when(F.col("_busy_first").isNull(), F.col(j)).otherwise(_no_key()) for j in join_key})
+    marked = spread.join(others, join_key, "left").withColumn("_first", F.coalesce("_busy_first", "_first")).drop("_busy_first")
+    later_copy = valid & F.coalesce(order != F.col("_first"), F.lit(False))
     reason = F.coalesce(F.col("_check"), F.when(later_copy, F.lit("duplicate_key")))
     return marked.withColumn("reject_reason", reason).drop("_first", *join_key)
 
@@ -111,9 +117,9 @@ def transaction_checks(txn_lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_transaction_lines(txn_lines: DataFrame) -> DataFrame:
+def classify_transaction_lines(txn_lines: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """All non-header lines with typed columns and ``reject_reason`` (null = accepted)."""
-    return _mark_duplicates(transaction_checks(txn_lines), ["account_number", "tran_number"])
+    return _mark_duplicates(transaction_checks(txn_lines), ["account_number", "tran_number"], target_rows)
 
 
 def _valid_apart_from_repeats(classified: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ query name so tests can compare a query with its statement.
 
 from txnsentry.operators import alerts, ordered, summaries
 from txnsentry.operators.baseline import ACCOUNT_DEBIT_BASELINE_SQL
+from txnsentry.operators.merchants import MERCHANT_COMPROMISE_POINTS_SQL
 from txnsentry.operators.rules import (AMOUNT_OUTLIERS_SQL, LOCATION_MISMATCH_AMOUNTS_SQL,
                                        LOCATION_MISMATCHES_SQL, SIGMA_SWEEP_SQL)
 
@@ -46,6 +47,8 @@ ORACLE_SQL = {
     "top_merchants_by_alerts": alerts.TOP_MERCHANTS_BY_ALERTS_SQL,
     "alert_case_precision": alerts.ALERT_CASE_PRECISION_SQL,
     "weekly_alert_counts": alerts.WEEKLY_ALERT_COUNTS_SQL,
+    "alert_dispositions": alerts.ALERT_DISPOSITIONS_SQL,
+    "merchant_compromise_points": MERCHANT_COMPROMISE_POINTS_SQL,
     "home_state_alert_rates": alerts.HOME_STATE_ALERT_RATES_SQL,
     "merchant_state_history": summaries.MERCHANT_STATE_HISTORY_SQL,
 }

@@ -12,12 +12,12 @@ import hashlib
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.operators import validate as V
 from txnsentry.plans import storage
-from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, REJECT_COLUMNS, TRANSACTION_COLUMNS,
+from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, LINE_SCHEMA, REJECT_COLUMNS, TRANSACTION_COLUMNS,
                                TRANSACTION_KEY, TRANSACTION_SCHEMA)
 from txnsentry.session import new_work_dir
 
@@ -79,12 +79,40 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFr
 
 def append_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append ``rows`` to ``table`` and return how many were added (counted while writing)."""
-    from pyspark.sql import Observation
     seen = Observation("appended")
     rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table)
     return int(seen.get["rows"])
 
 
+def _write_counts(spark: SparkSession, counts: dict[str, int], folder: str) -> None:
+    """What became of a feed's lines, as a small table: ``outcome``, ``lines``."""
+    spark.createDataFrame(sorted(counts.items()), "outcome string, lines long").coalesce(1).write.parquet(folder)
+
+
+def add_rows_beside(classified: DataFrame, stored: DataFrame, key: list[str], extra: list[str],
+                    added: str, quarantine: str, counts: str) -> LoadResult:
+    """Write a delivery's new rows to a folder of their own, to be read together with the store.
+
+    The store is neither copied nor touched: ``spark.read.parquet(store, added)`` is the
+    table after the delivery.  Rejected lines go to ``quarantine``.  ``counts`` reports the
+    rows added and the lines rejected for each reason.
+    """
+    spark = classified.sparkSession
+    columns = [c for c in stored.columns if c in classified.columns]
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = classified.where(F.col("reject_reason").isNull()).select(*columns, *extra)
+        seen = Observation("added")
+        new_rows(accepted, stored, key).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(added)
+        classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS).write.parquet(quarantine)
+    finally:
+        classified.unpersist()
+    rejects = {r["reject_reason"]: r["lines"] for r in V.reject_counts(spark.read.parquet(quarantine)).collect()}
+    result = LoadResult(added, quarantine, rows_added=int(seen.get["rows"]), rejects_by_reason=rejects)
+    _write_counts(spark, {"added": result.rows_added, **rejects}, counts)
+    return result
+
+
 def append_transactions(txn_lines: DataFrame, txn_store: DataFrame) -> DataFrame:
     """Delivered transactions whose key the store does not hold yet."""
     return new_rows(V.load_transactions(txn_lines), txn_store, TRANSACTION_KEY)
@@ -191,19 +219,21 @@ def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def load_transactions_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     """Load a stored line table by path; fails before writing when the input is missing."""
     storage.require_inputs(spark, lines_path)
-    return load_transaction_table(spark.read.parquet(lines_path), table, quarantine)
+    return load_transaction_table(spark.read.schema(LINE_SCHEMA).parquet(lines_path), table, quarantine)
 
 
 def load_accounts_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:
     storage.require_inputs(spark, lines_path)
-    return load_account_table(spark.read.parquet(lines_path), table, quarantine)
+    return load_account_table(spark.read.schema(LINE_SCHEMA).parquet(lines_path), table, quarantine)
 
 
 def quarantine_transaction_lines(txn_lines: DataFrame, quarantine: str) -> dict[str, int]:
-    """Write the rejected lines with their reason; return the count per reason."""
+    """Write the rejected lines with their reason, and beside them the count per reason; return these counts."""
     V.transaction_rejects(txn_lines).write.mode("errorifexists").parquet(quarantine)
     spark = txn_lines.sparkSession
-    return {r["reject_reason"]: r["lines"] for r in V.reject_counts(spark.read.parquet(quarantine)).collect()}
+    counts = {r["reject_reason"]: r["lines"] for r in V.reject_counts(spark.read.parquet(quarantine)).collect()}
+    _write_counts(spark, counts, f"{quarantine}_counts")
+    return counts
 
 
 def append_delivery(spark: SparkSession, txn_lines: DataFrame, store_path: str, quarantine: str,
@@ -212,7 +242,7 @@ def append_delivery(spark: SparkSession, txn_lines: DataFrame, store_path: str,
 
     The new rows (keys the store does not hold) are staged first, so the store
     is never read while it is being appended to; the count of rows added is
-    taken while appending.
+    taken while appending.  ``add_rows_beside`` leaves the stored table as it is.
     """
     classified = V.classify_transaction_lines(txn_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
