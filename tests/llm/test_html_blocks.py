@@ -43,3 +43,22 @@ def test_linked_text_of_an_article_stays_but_not_its_menus(tree):
     linked = " ".join([STORY] * 3)
     page = f'<article><h2>Further reading</h2><p><a href="/all">{linked}</a></p><p>See also</p>{links}<nav>{links}</nav><div class="menu">{links}</div></article>'
     assert main_text(page, tree).split("\n") == ["Further reading", linked, "See also", *entries]
+
+
+@pytest.mark.parametrize("opening", ['section id="discussion"', 'section id="related-work"', 'div class="story-search"', 'section class="related-work"'])
+def test_sections_about_such_subjects_stay(tree, opening):
+    closing = opening.split()[0]
+    assert main_text(f"<article><p>{STORY}</p><{opening}><h2>More</h2><p>{STORY}</p></{closing}></article>", tree).split("\n") == [STORY, "More", STORY]
+
+
+@pytest.mark.parametrize("name", ["comment", "comment-body", "depth-1 comment even"])
+def test_comments_marked_as_articles_are_left_out(tree, name):
+    comment = f'<article class="{name}"><p>{OTHER}</p></article>'
+    assert main_text(f"<article><p>{STORY}</p>{comment}</article>{comment}", tree) == STORY
+
+
+def test_pages_without_an_article_keep_short_text(tree):
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>'
+    assert main_text("Hello world", tree) == "Hello world"
+    page = f"<body>{menu}<h1>Night at sea</h1><p>{STORY}</p><p>Silence.</p><p>{STORY}</p><footer>All rights reserved</footer></body>"
+    assert main_text(page, tree).split("\n") == ["Night at sea", STORY, "Silence.", STORY]

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from txnsentry.llm.piece_lattice import Pieces, decode_ids, encode_block, encode_texts
 
@@ -87,3 +88,12 @@ def test_round_trip_of_odd_texts(spark, model_file):
         assert rows[i].ids == rows[i % len(TEXTS)].ids
     assert rows[0].ids == rows[1].ids == [] and rows[0].alternatives == []
     assert encode_texts(docs.where(F.lit(False)), model_file).count() == 0
+
+
+def test_common_words_are_one_piece(pieces, model_file):
+    flat, lengths, _, _ = pieces.best_paths([" the", " and", " that", " for", " with", " people"])
+    assert lengths.tolist() == [1] * 6
+    text = ("The harbour was quiet when the first boats came in, and nobody on the pier had slept that night. "
+            "It took three more hours before anyone understood what the storm had changed along the northern coast.")
+    own = SentencePieceProcessor(model_file=model_file).encode(text)
+    assert len(encode_block(pieces, [text], 1)[0].as_py()["ids"]) <= 1.03 * len(own)

@@ -73,6 +73,10 @@ _OTHER_NAMES = frozenset(
 _LAYOUT_NAMES = frozenset("ad ads banner sidebar menu nav navbar footer toolbar".split())
 # What follows these words in a name is a feature or a subject of the element: "content-with-sidebar", "category-social".
 _QUALIFIERS = frozenset("has with no without category cat tag topic".split())
+# Those that a section of an article may also be about: "related-work", "story-search".
+_SUBJECTS = frozenset("discussion related recommended recommendations search notice social share sharing reply replies respond promotion "
+                      "copyright disclaimer consent subscription".split())
+_COMMENTS = frozenset("comment comments reply".split())
 _ARTICLE_NAMES = frozenset("articlebody article-body article-content entry-content post-content post-body story-body".split())
 _WRAPPERS = frozenset("html body main".split())
 
@@ -113,8 +117,13 @@ def _opened(tag: str, attrs: str, inside: _Element) -> _Element:
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
     article = tag in ("article", "main") or given.get("role") == "main" or any(n in _ARTICLE_NAMES for n in names)
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-    # An article's own names tell its subjects and features, not what kind of text it holds.
+    # An article's own names tell its subjects and features, not what kind of text it holds, unless it is a comment.
+    if tag == "article" and any(re.split("[-_]", name)[0] in _COMMENTS for name in given.get("class", "").split()):
+        return _Element(tag, inside.article, True, inside.beside)
     marks = [] if article or tag in _WRAPPERS else [(name, word) for name in names if (word := _other_name(name))]
+    if inside.article:      # there only classes that begin with such a word tell the kind of text
+        classes = given.get("class", "").split()
+        marks = [(name, word) for name, word in marks if word not in _SUBJECTS or tag != "section" and name in classes and name.startswith(word)]
     layout = [name for name, word in marks if word in _LAYOUT_NAMES and name != word]
     other = (tag in _OTHER_TAGS or tag == "header" and not inside.article or given.get("role") in _OTHER_ROLES or hidden
              or len(marks) > len(layout))
@@ -176,8 +185,13 @@ def train_tree(depth: int = 8) -> Split | Leaf:
 
 
 def main_text(page: str | None, tree: Split | Leaf) -> str:
-    """Blocks of article text joined by line breaks; empty for null, empty and text-free pages."""
+    """Blocks of article text joined by line breaks; empty for null, empty and text-free pages.
+
+    On pages that mark no article, text without links counts as part of one.
+    """
     found = list(blocks(page or ""))
+    if not any(block.in_article for block in found):
+        found = [block._replace(in_article=not block.link_density) for block in found]
     none = Block("", 0, 0.0, False, False)
     return "\n".join(
         block.text for before, block, after in zip([none, *found], found, [*found[1:], none])

@@ -1,7 +1,9 @@
 """Encoding texts as vocabulary pieces, with the N best segmentations, and decoding them.
 
 The pieces that fit a text form a lattice; a segmentation is a path through it
-and scores the sum of its pieces.  No piece crosses from one word to the next, so
+and scores the sum of its pieces' log-probabilities.  Vocabularies built by merges
+give a merge's place instead; merges are made in order of frequency, so the
+probability falls with the place as that of words does with their rank.  No piece crosses from one word to the next, so
 the lattice falls into one small lattice per word, and equal words are solved
 once.  Best paths of many words are found together, by a forward Viterbi pass
 over arrays.  Where further segmentations are wanted, an A* search runs backward
@@ -34,6 +36,15 @@ _LITERAL_MARK = "\ud800"          # stands for a U+2581 of the text itself, whic
 _AS_PIECES = {ord(_SPACE): _MARK, ord(_MARK): _LITERAL_MARK}
 _BLOCK_CHARS = 4_000_000          # texts encoded together: bounds memory
 _NONE = -np.inf
+_RANK_SHIFT = 2.7                 # of the Zipf-Mandelbrot law: the most frequent pieces are closer to each other than the law of Zipf has them
+
+
+def _log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Scores as they are, unless they are whole numbers from 0 down: places of merges."""
+    if (scores != np.round(scores)).any() or (scores > 0).any():
+        return scores
+    weights = 1 / (_RANK_SHIFT - scores)
+    return np.round(np.log(weights / weights.sum()) * 2**20) / 2**20     # sums of such fractions are exact, in any order
 
 
 class Pieces:
@@ -46,8 +57,10 @@ class Pieces:
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if processor.is_byte(i)}
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
-        self.known = {names[i]: (processor.get_score(i), i) for i in range(size) if not (
-            processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))}
+        own = [i for i in range(size) if not (
+            processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))]
+        scores = _log_probabilities(np.array([processor.get_score(i) for i in own]))
+        self.known = {names[i]: (score, i) for i, score in zip(own, scores.tolist())}
         self.longest = max(map(len, self.known))
         self.unknown = min(score for name, (score, _) in self.known.items() if len(name) == 1) - 10
         if any(re.search(f"[^{_MARK}]{_MARK}|\n.|.\n", name, re.S) for name in self.known):
