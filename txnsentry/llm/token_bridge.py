@@ -10,6 +10,7 @@ end closes a group.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from txnsentry.session import new_work_dir
 # How byte-level vocabularies of this kind cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BROADCAST_PAIRS = 1_000_000        # different links (about 50 bytes each) that every executor may hold; more are joined
-_REMEMBERED = 200_000              # windows remembered by a task
+_REMEMBERED = 500_000              # windows remembered by a task, about 400 bytes each
 _SHORT = 64                        # tokens of a window worth remembering
 _BLOCK_CHARS = 2_000_000           # texts handed on together: bounds memory
 
@@ -76,11 +77,12 @@ class Bridge:
             raw = [side.raw.get(i, b"") for i in range(max(side.raw) + 1)]
             self.sizes.append(np.array([len(r) for r in raw], dtype=np.int64))
             self.spaced.append(np.array([r[:1] == b" " for r in raw]))
+        self.lengths = [sizes.tolist() for sizes in self.sizes]
         self.seen: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
 
     def _window(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
         """Groups of a window as text, their number, and its links as pairs of ids."""
-        sizes_a, sizes_b = self.sizes[0][a].tolist(), self.sizes[1][b].tolist()
+        sizes_a, sizes_b = ([lengths[i] for i in ids] for lengths, ids in zip(self.lengths, (a, b)))
         groups, links = [], []
         i = j = from_a = from_b = 0
         end_a, end_b = sizes_a[0], sizes_b[0]
@@ -90,7 +92,7 @@ class Bridge:
                 i, j = i + 1, j + 1
                 groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
                 if i == len(a):
-                    return ";".join(groups), len(groups), np.array(links, dtype=np.int64).tobytes()
+                    return ";".join(groups), len(groups), array("q", links).tobytes()
                 from_a, from_b, end_a, end_b = i, j, end_a + sizes_a[i], end_b + sizes_b[j]
             elif end_a < end_b:
                 i += 1
@@ -112,7 +114,8 @@ class Bridge:
     def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, str, np.ndarray] | None:
         """Numbers of tokens and groups, groups and links; None where a vocabulary does not spell the text."""
         spelled = (" " + text).encode()
-        if any(b"".join([side.raw[i] for i in ids.tolist()]) != spelled for side, ids in zip(self.sides, (a, b))):
+        ids_a, ids_b = a.tolist(), b.tolist()
+        if any(b"".join(map(side.raw.__getitem__, ids)) != spelled for side, ids in zip(self.sides, (ids_a, ids_b))):
             return None
         cuts_a, cuts_b = self._cuts(a, b)
         bytes_a, bytes_b, found = a.tobytes(), b.tobytes(), []
@@ -120,7 +123,7 @@ class Bridge:
             key = bytes_a[4 * i:4 * j], bytes_b[4 * k:4 * m]
             window = self.seen.get(key)
             if window is None:
-                window = self._window(a[i:j].tolist(), b[k:m].tolist())
+                window = self._window(ids_a[i:j], ids_b[k:m])
                 if j - i + m - k <= _SHORT:
                     if len(self.seen) >= _REMEMBERED:
                         self.seen.clear()
