@@ -40,3 +40,9 @@ def test_written_shards_read_back(spark, docs):
     placed = assign_shards(docs, limit=20_000)
     write_shards(placed, folder)
     assert spark.read.parquet(folder).groupBy("shard").count().orderBy("shard").collect() == placed.groupBy("shard").count().orderBy("shard").collect()
+
+
+def test_shards_of_an_earlier_run_are_replaced(docs):
+    again = assign_shards(assign_shards(docs, limit=4000).withColumnRenamed("shard", "Shard"), limit=1 << 30)
+    assert again.columns == [*docs.columns, "shard", "shard_prefix", "shard_bytes"]
+    assert again.select("shard").distinct().count() == 1

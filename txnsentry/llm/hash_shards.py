@@ -54,7 +54,7 @@ def assign_shards(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col:
     """``docs`` with ``shard`` (from 0), ``shard_prefix`` (its bits as text) and ``shard_bytes``.
 
     Rows are placed by a hash of id and text and weigh their text's bytes in UTF-8;
-    null texts weigh nothing.  Only a single row, or repeats of one row, can exceed
+    null texts weigh nothing.  Columns that have these names already are replaced.  Only a single row, or repeats of one row, can exceed
     ``limit``: they stay together in a shard of their own.
     """
     if limit < 1:
@@ -74,7 +74,8 @@ def assign_shards(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col:
         shard = np.searchsorted(begins, hashes.to_numpy(dtype=np.int64), side="right") - 1
         return pd.DataFrame({"shard": shard, "shard_prefix": names[shard], "shard_bytes": sizes[shard]})
 
-    return docs.withColumn("_shard", place(hashed)).select(*docs.columns, "_shard.*")
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "shard_prefix", "shard_bytes")]
+    return docs.withColumn("_shard", place(hashed)).select(*kept, "_shard.*")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
