@@ -128,9 +128,12 @@ def _saved(df: DataFrame, folder: str) -> DataFrame:
 
 
 def _both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """Pairs with a value of each end, as ``x`` and ``y``."""
-    for end, other, name in (("a", "b", "x"), ("b", "a", "y")):
-        pairs = salted_join(pairs, nodes.select(F.col("node").alias(end), F.col(value).alias(name)), [end], [other], target_rows=_HOT)
+    """Pairs with a value of each end, as ``x`` and ``y``.
+
+    Both tables are read from storage, so adaptive execution sees the sizes and splits the pairs of a hub.
+    """
+    for end, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(value).alias(name)), end)
     return pairs
 
 
@@ -146,15 +149,16 @@ def _components(links: DataFrame, folder: str, steps: int = 1 << 30) -> DataFram
 
     Labels fall to the smallest neighbouring label, then to that label's own
     label, until none changes.  With fewer ``steps`` equal labels still mean one
-    component, but a component may have several.
+    component, but a component may have several.  Hot labels are split by adaptive
+    execution, as each join reads freshly dealt rows on both sides.
     """
     edges = _saved(links.union(links.select("b", "a")).toDF("node", "to").distinct(), f"{folder}/edges")
     labels = _saved(edges.groupBy("node").agg(F.least("node", F.min("to")).alias("component")), f"{folder}/labels-0")
     for step in range(1, steps + 1):
-        near = salted_join(edges, labels, ["node"], ["to"], target_rows=_HOT).groupBy(F.col("to").alias("node")).agg(F.min("component").alias("near"))
+        near = edges.join(labels, "node").groupBy(F.col("to").alias("node")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        after = _saved(salted_join(lower, jump, ["via"], ["node"], target_rows=_HOT).select(
+        after = _saved(lower.join(jump, "via").select(
             "node", F.least("via", "further").alias("component"), (F.least("via", "further") < F.col("old")).alias("changed")),
             f"{folder}/labels-{step}")
         labels = after.select("node", "component")
