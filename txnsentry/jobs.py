@@ -21,6 +21,7 @@ from txnsentry.operators import rules as R
 from txnsentry.operators import summaries as S
 from txnsentry.operators import validate as V
 from txnsentry.plans import history as H
+from txnsentry.plans import key_index as K
 from txnsentry.plans import load as L
 from txnsentry.plans.nightly import write_alert_log
 from txnsentry.plans.screening import screening_run as _screening_run
@@ -139,11 +140,19 @@ def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_transaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the transaction files one at a time with durable progress, restartable without loss or double rows."""
+    """Load the transaction files step by step with durable progress, restartable without loss or double rows."""
     out = new_work_dir(spark, "resume-load")
     return L.resume_transaction_load(TB.txn_lines(spark, tables_dir), out)
 
 
+def accepted_key_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index every accepted transaction key with the line it came from and its refused deliveries."""
+    out = new_work_dir(spark, "key-index")
+    K.index_store(TB.txn_store(spark, tables_dir), out)
+    K.index_deliveries(_txn_lines(spark, tables_dir), out)
+    return K.accepted_keys(spark, out)
+
+
 def duplicate_transaction_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered on two or more valid lines, and whether the copies agree."""
     from txnsentry.operators.feeds import duplicate_transaction_keys as run

@@ -39,7 +39,7 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _mark_duplicates(checked: DataFrame, key: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def mark_duplicates(checked: DataFrame, key: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``reject_reason``: the first check failure, else 'duplicate_key' for later copies.
 
     The earliest valid line of each key with several is found with an aggregate
@@ -119,7 +119,7 @@ def transaction_checks(txn_lines: DataFrame) -> DataFrame:
 
 def classify_transaction_lines(txn_lines: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """All non-header lines with typed columns and ``reject_reason`` (null = accepted)."""
-    return _mark_duplicates(transaction_checks(txn_lines), ["account_number", "tran_number"], target_rows)
+    return mark_duplicates(transaction_checks(txn_lines), ["account_number", "tran_number"], target_rows)
 
 
 def _valid_apart_from_repeats(classified: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def account_checks(acct_lines: DataFrame) -> DataFrame:
 
 
 def classify_account_lines(acct_lines: DataFrame) -> DataFrame:
-    return _mark_duplicates(account_checks(acct_lines), ["account_number"])
+    return mark_duplicates(account_checks(acct_lines), ["account_number"])
 
 
 def valid_account_lines(acct_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ is parsed once; a lost block is recomputed from the source.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 
 from txnsentry.operators import validate as V
 from txnsentry.plans import storage
-from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, LINE_SCHEMA, REJECT_COLUMNS, TRANSACTION_COLUMNS,
-                               TRANSACTION_KEY, TRANSACTION_SCHEMA)
+from txnsentry.plans.steps import FILES_PER_STEP, finished_steps, run_steps
+from txnsentry.schemas import (ACCOUNT_COLUMNS, ACCOUNT_KEY, CHECKED_SCHEMA, LINE_SCHEMA, REJECT_COLUMNS,
+                               TRANSACTION_COLUMNS, TRANSACTION_KEY)
 from txnsentry.session import new_work_dir
 
 
@@ -155,65 +155,33 @@ def replace_table(spark: SparkSession, new_content: DataFrame, table: str) -> st
     return replaced or ""
 
 
-def resume_transaction_load(txn_lines: DataFrame, base: str, stop_after: int | None = None) -> DataFrame:
-    """Load transaction files one at a time with durable progress; restartable.
+def resume_transaction_load(txn_lines: DataFrame, base: str, files_per_step: int = FILES_PER_STEP,
+                            stop_after: int | None = None) -> DataFrame:
+    """Load transaction files in order of landing with durable progress; restartable.
 
-    Files are processed in (landed_at, file_name) order.  Each file's outcome
-    (accepted rows and rejected lines with their reason) is written once, to
-    that file's own folder, overwriting anything a stopped attempt left there;
-    a marker recorded after the write makes the file finished, and a restart
-    skips finished files.  First-wins holds across files and runs because a
-    file's lines are checked against the keys of all finished files.
-    ``stop_after`` stops after that many files in this call (for restart
-    drills).  Returns the typed table of the finished files.
+    Each step parses and checks the next files, once, and keeps every line with its
+    typed columns.  Which line of a key came first is settled over all finished files
+    when the table is read, so no step looks at earlier ones, and the result does not
+    depend on where runs stopped.  ``stop_after`` stops after that many files in this
+    call (for restart drills).  Returns the typed table of the finished files.
     """
-    spark = txn_lines.sparkSession
-    files = [r["file_name"] for r in
-             txn_lines.groupBy("file_name").agg(F.min("landed_at").alias("t"))
-             .orderBy("t", "file_name").collect()]
-    done_in_call = 0
-    # Files of earlier calls count even when they have left the feed since.
-    finished = [f"{base}/files/{n[:-len('.done')]}" for n in storage.list_names(spark, f"{base}/_progress") if n.endswith(".done")]
-    for name in files:
-        tag = f"file={hashlib.sha256(name.encode()).hexdigest()[:32]}"
-        out_dir = f"{base}/files/{tag}"
-        marker = f"{base}/_progress/{tag}.done"
-        if out_dir in finished:
-            continue
-        if stop_after is not None and done_in_call >= stop_after:
-            break
-        classified = V.classify_transaction_lines(txn_lines.where(F.col("file_name") == name))
-        step = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        if finished:
-            accepted = _read_outcomes(spark, finished).where(F.col("reject_reason").isNull())
-            classified = V.reject_known_keys(step, accepted, TRANSACTION_KEY)
-        classified.select(*_OUTCOME_COLUMNS).write.mode("overwrite").parquet(out_dir)
-        step.unpersist()
-        storage.touch(spark, marker)
-        finished.append(out_dir)
-        done_in_call += 1
-    if not finished:
-        return spark.createDataFrame([], TRANSACTION_SCHEMA)
-    return _read_outcomes(spark, finished).where(F.col("reject_reason").isNull()).select(*TRANSACTION_COLUMNS)
-
-
-_OUTCOME_COLUMNS = [*TRANSACTION_COLUMNS, "file_name", "line_no", "line", "reject_reason"]
-
-
-def _read_outcomes(spark: SparkSession, folders: list[str]) -> DataFrame:
-    schema = ", ".join([
-        "account_number BIGINT", "transaction_datetime TIMESTAMP_NTZ", "transaction_amount DECIMAL(10,2)",
-        "transaction_type STRING", "post_date DATE", "merchant_number STRING", "merchant_name STRING",
-        "merchant_state STRING", "merchant_category INT", "tran_number INT",
-        "file_name STRING", "line_no INT", "line STRING", "reject_reason STRING"])
-    return spark.read.schema(schema).parquet(*folders)
+    run_steps(txn_lines, base, _write_checked, files_per_step, stop_after)
+    return V.accepted_transactions(_resumed_lines(txn_lines.sparkSession, base))
+
+
+def _write_checked(lines: DataFrame, folder: str) -> None:
+    V.transaction_checks(lines).select(*CHECKED_SCHEMA.names).write.parquet(f"{folder}/lines")
+
+
+def _resumed_lines(spark: SparkSession, base: str) -> DataFrame:
+    folders = [f"{folder}/lines" for folder in finished_steps(spark, base)]
+    checked = spark.read.schema(CHECKED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], CHECKED_SCHEMA)
+    return V.mark_duplicates(checked, TRANSACTION_KEY)
 
 
 def resumed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rejects of the finished files of a resumable load."""
-    tags = [n[:-len(".done")] for n in storage.list_names(spark, f"{base}/_progress") if n.endswith(".done")]
-    return _read_outcomes(spark, [f"{base}/files/{t}" for t in tags]) \
-        .where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _resumed_lines(spark, base).where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def load_transactions_from(spark: SparkSession, lines_path: str, table: str, quarantine: str) -> LoadResult:

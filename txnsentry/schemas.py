@@ -59,5 +59,12 @@ ACCOUNT_KEY = ["account_number"]
 # Quarantine of rejected lines.
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reject_reason"]
 
+# Delivered transaction lines after their checks: typed columns, and the first check that failed.
+CHECKED_SCHEMA = T.StructType([
+    *LINE_SCHEMA.fields,
+    T.StructField("_check", T.StringType(), True),
+    *[T.StructField(f.name, f.dataType, True) for f in TRANSACTION_SCHEMA.fields],
+])
+
 # Order in which delivered lines count as "earlier" for first-wins rules.
 DELIVERY_ORDER = ["landed_at", "file_name", "line_no"]
