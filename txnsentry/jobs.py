@@ -499,3 +499,28 @@ def home_state_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last sighting of each merchant number per state."""
     return S.merchant_state_history(TB.txn_store(spark, tables_dir))
+
+
+def spending_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sprees: runs of transactions of one account in quick succession."""
+    return O.spending_sessions(TB.txn_store(spark, tables_dir))
+
+
+def account_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each account's debit amounts moved from its recent past, month by month."""
+    return O.account_amount_drift(TB.txn_store(spark, tables_dir))
+
+
+def holder_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts whose holders share a number or an address."""
+    return I.holder_identity_groups(TB.acct_store(spark, tables_dir))
+
+
+def takeover_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount alerts soon after a change of the holder's details, deliveries included."""
+    txn, acct = _store(spark, tables_dir)
+    out = new_work_dir(spark, "takeovers")
+    L.append_transactions(_txn_lines(spark, tables_dir), txn).write.parquet(f"{out}/added")
+    L.upsert_accounts(_acct_lines(spark, tables_dir), acct).write.parquet(f"{out}/accounts")
+    both = txn.unionByName(spark.read.parquet(f"{out}/added"))
+    return H.takeover_suspects(both, spark.read.parquet(f"{out}/accounts"), H.account_history(acct, _acct_lines(spark, tables_dir)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnsentry.functions.exact import cents
 from txnsentry.functions.text import is_state_code, normalized_outcome, normalized_state
 from txnsentry.operators.baseline import is_debit, is_deposit
+from txnsentry.operators.skew import DEFAULT_TARGET_ROWS, hot_from_counts, salted_join
 
 
 def _sum20(col):
@@ -222,26 +223,26 @@ def median_debit_by_account(txn: DataFrame) -> DataFrame:
                     "max_debit", "min_debit"))
 
 
-def amount_percentile_rank(txn: DataFrame, bucket_cents: int = 1000) -> DataFrame:
+def amount_percentile_rank(txn: DataFrame, bucket_cents: int = 1000, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Percentile rank of each debit among its account's debits.
 
     Ranks come from counts per (account, amount): the number of smaller debits
     is a running sum over the account's distinct amounts, split into amount
     ranges of ``bucket_cents`` so even a very busy account is spread over many
-    tasks.
+    tasks.  An amount that an account repeats very often is split as well.
     """
     from txnsentry.operators.ordered import prefix_sums
+    key = ["account_number", "transaction_amount"]
     debits = txn.where(is_debit()).select("account_number", "tran_number", "transaction_amount")
-    per_amount = debits.groupBy("account_number", "transaction_amount").agg(F.count(F.lit(1)).alias("c")) \
+    per_amount = debits.groupBy(*key).agg(F.count(F.lit(1)).alias("c")) \
         .withColumn("_bucket", F.floor(cents(F.col("transaction_amount")) / bucket_cents))
-    ranks = prefix_sums(per_amount, {"smaller": F.col("c")}, inclusive=False,
-                        order=["transaction_amount"])
-    totals = debits.groupBy("account_number").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_amount.groupBy("account_number").agg(F.sum("c").alias("n"))
+    ranks = prefix_sums(per_amount, {"smaller": F.col("c")}, inclusive=False, order=["transaction_amount"]) \
+        .join(totals, "account_number").select(*key, "smaller", "n")
     pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("smaller").cast("double") / (F.col("n") - 1))
-    return (debits.join(ranks.select("account_number", "transaction_amount", "smaller"),
-                        ["account_number", "transaction_amount"])
-            .join(totals, "account_number")
-            .select("account_number", "tran_number", "transaction_amount", pct.alias("pct")))
+    hot = hot_from_counts(per_amount, key, "c", target_rows)
+    return salted_join(debits, ranks, key, ["tran_number"], hot=hot) \
+        .select("account_number", "tran_number", "transaction_amount", pct.alias("pct"))
 
 
 def peer_category_outliers(txn: DataFrame, k: float = 3.0) -> DataFrame:

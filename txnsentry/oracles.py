@@ -42,6 +42,8 @@ ORACLE_SQL = {
     "prior_baseline_outliers": ordered.PRIOR_BASELINE_OUTLIERS_SQL,
     "impossible_travel": ordered.IMPOSSIBLE_TRAVEL_SQL,
     "velocity_bursts": ordered.VELOCITY_BURSTS_SQL,
+    "spending_sessions": ordered.SPENDING_SESSIONS_SQL,
+    "account_amount_drift": ordered.ACCOUNT_AMOUNT_DRIFT_SQL,
     "alerts_in_both_rules": alerts.ALERTS_IN_BOTH_RULES_SQL,
     "alert_summary_by_account": alerts.ALERT_SUMMARY_BY_ACCOUNT_SQL,
     "top_merchants_by_alerts": alerts.TOP_MERCHANTS_BY_ALERTS_SQL,

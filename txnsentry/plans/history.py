@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnsentry.functions.text import differs_ci_ai
 from txnsentry.operators import validate as V
 from txnsentry.operators.ordered import latest_known, neighbour, prefix_sums
+from txnsentry.operators.rules import amount_outliers
 from txnsentry.schemas import ACCOUNT_COLUMNS
 
 HISTORY_COLUMNS = ["name", "street_address", "city", "state", "zip"]
@@ -77,3 +78,25 @@ def location_mismatches_asof(txn_lines: DataFrame, history: DataFrame) -> DataFr
                     F.col("tran_number").alias("TransactionNumber"),
                     F.col("_known.version").alias("version"),
                     F.col("_known.state").alias("ExpectedState"), F.col("merchant_state").alias("ActualState")))
+
+
+def takeover_suspects(txn: DataFrame, accounts: DataFrame, history: DataFrame, max_days: int = 30) -> DataFrame:
+    """Amount alerts at most ``max_days`` after the account holder's details were changed.
+
+    ``history`` holds the versions of ``account_history``; the first one of an account is
+    no change.  Alerts and changes form one timeline per account, so each alert finds the
+    latest change at or before it without being paired with all of them.
+    """
+    flagged = amount_outliers(txn, accounts, extra=["transaction_datetime"]).where(F.col("transaction_datetime").isNotNull())
+    alerts = flagged.select(
+        F.col("AccountNumber").alias("account_number"), F.col("transaction_datetime").alias("_time"), F.lit(1).alias("_kind"),
+        F.col("TransactionNumber").alias("tran_number"), F.col("TransactionAmount").alias("transaction_amount"),
+        F.lit(None).cast("struct<version: int, changed_at: timestamp_ntz>").alias("_change"))
+    changes = history.where("version > 1").select(
+        "account_number", F.col("valid_from").alias("_time"), F.lit(0).alias("_kind"), F.col("version").alias("tran_number"),
+        F.lit(None).cast("decimal(10,2)").alias("transaction_amount"), F.struct("version", F.col("valid_from").alias("changed_at")).alias("_change"))
+    timeline = alerts.unionByName(changes).withColumn("_bucket", F.to_date("_time"))
+    known = latest_known(timeline, "_change", order=["_time", "_kind", "tran_number"])
+    soon = F.col("_time") <= F.col("_known.changed_at") + F.make_dt_interval(F.lit(max_days))
+    return known.where((F.col("_kind") == 1) & soon).select(
+        "account_number", "tran_number", F.col("_time").alias("transaction_datetime"), "transaction_amount", "_known.version", "_known.changed_at")
