@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BROADCAST_PAIRS = 1_000_000        # different links (about 50 bytes each) that every executor may hold; more are joined
 _REMEMBERED = 500_000              # windows remembered by a task, about 400 bytes each
 _SHORT = 64                        # tokens of a window worth remembering
+_OTHER = 1 << 30                   # added to the ids of the second vocabulary
 _BLOCK_CHARS = 2_000_000           # texts handed on together: bounds memory
 
 
@@ -67,25 +69,30 @@ class WordPieces:
         return [np.array(ids, dtype=np.int32) for ids in self.processor.encode(texts, num_threads=1)]
 
 
-class Bridge:
-    """Aligns the tokens of two vocabularies over the same text."""
+class Windows(dict):
+    """Groups as text, their number and the links of a window, by its ids: those of one side, then the others marked."""
 
-    def __init__(self, a: BytePairs, b: WordPieces):
-        self.sides = a, b
-        self.sizes, self.spaced = [], []
-        for side in self.sides:
-            raw = [side.raw.get(i, b"") for i in range(max(side.raw) + 1)]
-            self.sizes.append(np.array([len(r) for r in raw], dtype=np.int64))
-            self.spaced.append(np.array([r[:1] == b" " for r in raw]))
-        self.lengths = [sizes.tolist() for sizes in self.sizes]
-        self.seen: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
-
-    def _window(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
-        """Groups of a window as text, their number, and its links as pairs of ids."""
-        sizes_a, sizes_b = ([lengths[i] for i in ids] for lengths, ids in zip(self.lengths, (a, b)))
+    def __init__(self, lengths: tuple[list[int], list[int]]):
+        super().__init__()
+        self.lengths = lengths
+
+    def __missing__(self, key: bytes) -> tuple[str, int, bytes]:
+        ids = array("i", key).tolist()
+        cut = bisect_left(ids, _OTHER)                      # all marked ids are greater than all others
+        window = self._aligned(ids[:cut], [i - _OTHER for i in ids[cut:]])
+        if len(ids) <= _SHORT:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[key] = window
+        return window
+
+    def _aligned(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
+        lengths_a, lengths_b = self.lengths
+        if len(a) == len(b) == 1:
+            return f"{a[0]}|{b[0]}", 1, array("q", [a[0] << 32 | b[0]]).tobytes()
         groups, links = [], []
         i = j = from_a = from_b = 0
-        end_a, end_b = sizes_a[0], sizes_b[0]
+        end_a, end_b = lengths_a[a[0]], lengths_b[b[0]]
         while True:
             links.append(a[i] << 32 | b[j])
             if end_a == end_b:
@@ -93,43 +100,66 @@ class Bridge:
                 groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
                 if i == len(a):
                     return ";".join(groups), len(groups), array("q", links).tobytes()
-                from_a, from_b, end_a, end_b = i, j, end_a + sizes_a[i], end_b + sizes_b[j]
+                from_a, from_b, end_a, end_b = i, j, end_a + lengths_a[a[i]], end_b + lengths_b[b[j]]
             elif end_a < end_b:
                 i += 1
-                end_a += sizes_a[i]
+                end_a += lengths_a[a[i]]
             else:
                 j += 1
-                end_b += sizes_b[j]
+                end_b += lengths_b[b[j]]
+
+
+class Spelling:
+    """The bytes of a vocabulary's tokens, one after the other."""
+
+    def __init__(self, raw: dict[int, bytes]):
+        tokens = [raw.get(i, b"") for i in range(max(raw) + 1)]
+        self.sizes = np.array([len(t) for t in tokens], dtype=np.int64)
+        self.spaced = np.array([t[:1] == b" " for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
-    def _cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    def spells(self, ids: np.ndarray, ends: np.ndarray, text: bytes) -> bool:
+        """Whether the tokens, which end at ``ends``, make up the text."""
+        if ends[-1] != len(text):
+            return False
+        sizes = self.sizes[ids]
+        letters = self.letters[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(len(text))]
+        return letters.tobytes() == text
+
+
+class Bridge:
+    """Aligns the tokens of two vocabularies over the same text."""
+
+    def __init__(self, a: BytePairs, b: WordPieces):
+        self.sides = a, b
+        self.spellings = Spelling(a.raw), Spelling(b.raw)
+        self.windows = Windows(tuple(s.sizes.tolist() for s in self.spellings))
+
+    def _cuts(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where windows begin and end, in tokens of either side."""
-        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         ending = np.zeros(ends_a[-1] + 1, dtype=bool)
         ending[ends_b] = True
-        at = np.flatnonzero(ending[ends_a[:-1]] & self.spaced[0][a[1:]]) + 1
+        at = np.flatnonzero(ending[ends_a[:-1]] & self.spellings[0].spaced[a[1:]]) + 1
         other = np.searchsorted(ends_b, ends_a[at - 1]) + 1
-        both = self.spaced[1][b[other]]
-        return [0, *at[both].tolist(), len(a)], [0, *other[both].tolist(), len(b)]
+        both = self.spellings[1].spaced[b[other]]
+        return np.concatenate([[0], at[both], [len(a)]]), np.concatenate([[0], other[both], [len(b)]])
 
     def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, str, np.ndarray] | None:
         """Numbers of tokens and groups, groups and links; None where a vocabulary does not spell the text."""
         spelled = (" " + text).encode()
-        ids_a, ids_b = a.tolist(), b.tolist()
-        if any(b"".join(map(side.raw.__getitem__, ids)) != spelled for side, ids in zip(self.sides, (ids_a, ids_b))):
+        if not len(a) or not len(b):
+            return None
+        ends_a, ends_b = (np.cumsum(s.sizes[ids]) for s, ids in zip(self.spellings, (a, b)))
+        if not (self.spellings[0].spells(a, ends_a, spelled) and self.spellings[1].spells(b, ends_b, spelled)):
             return None
-        cuts_a, cuts_b = self._cuts(a, b)
-        bytes_a, bytes_b, found = a.tobytes(), b.tobytes(), []
-        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = bytes_a[4 * i:4 * j], bytes_b[4 * k:4 * m]
-            window = self.seen.get(key)
-            if window is None:
-                window = self._window(ids_a[i:j], ids_b[k:m])
-                if j - i + m - k <= _SHORT:
-                    if len(self.seen) >= _REMEMBERED:
-                        self.seen.clear()
-                    self.seen[key] = window
-            found.append(window)
-        groups, counts, links = zip(*found)
+        cuts_a, cuts_b = self._cuts(a, b, ends_a, ends_b)
+        # Each window's ids in one place: those of one side, then those of the other.
+        ids = np.empty(len(a) + len(b), dtype=np.int32)
+        ids[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a
+        ids[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + _OTHER
+        data, edges = ids.tobytes(), (4 * (cuts_a + cuts_b)).tolist()
+        groups, counts, links = zip(*[self.windows[data[i:j]] for i, j in zip(edges, edges[1:])])
         return len(a), len(b), sum(counts), ";".join(groups), np.frombuffer(b"".join(links), dtype=np.int64)
 
     def block(self, texts: list[str | None]) -> list[pa.Array]:
