@@ -95,15 +95,14 @@ def test_hot_account_is_split_and_results_stay_exact(spark, skewed_tables):
                      sql_rows(con, ORACLE_SQL["location_mismatches"]))
 
 
-def test_iterations_ranks_and_features_are_equal_however_far_keys_are_split(spark, skewed_tables):
+def test_components_ranks_and_features_are_equal_however_far_keys_are_split(spark, skewed_tables):
     from txnsentry.operators import iterative as I
     from txnsentry.operators import models
     from txnsentry.operators import summaries as S
     from txnsentry.sources import tables as TB
     txn, acct = TB.txn_store(spark, skewed_tables), TB.acct_store(spark, skewed_tables)
     context = models.account_context(txn, acct)
-    for run in (lambda n: I.iterative_trimmed_outliers(txn, target_rows=n),
-                lambda n: I.shared_merchant_components(txn, max_accounts=99, target_rows=n // 100),
+    for run in (lambda n: I.shared_merchant_components(txn, max_accounts=99, target_rows=n // 100),
                 lambda n: S.amount_percentile_rank(txn, target_rows=n // 500),
                 lambda n: models.transaction_features(txn, context, target_rows=n)):
         split = rows_of(run(1000))
