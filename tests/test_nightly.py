@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnsentry import jobs
+from txnsentry.functions.exact import WIDE, band_limits, outside_band
 from txnsentry.operators import validate as V
 from txnsentry.operators.alerts import rule_alert_keys
 from txnsentry.plans import load as L
@@ -61,6 +62,26 @@ def test_busy_accounts_are_split_with_equal_results(spark, tables):
     assert rows_of(alert_intervals(txn, states, target_rows=50)) == rows_of(alert_intervals(txn, states))
 
 
+def test_stages_are_gone_through_once(spark, tables):
+    """No filter on the alerts repeats the judging of all stages below it."""
+    txn = TB.txn_store(spark, tables).withColumn("night", F.lit("2026-03-29").cast("date"))
+    states = state_stages(TB.acct_lines(spark, tables), TB.acct_store(spark, tables), F.lit("2026-03-29").cast("date"))
+    plan = alert_intervals(txn, states)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "until" in line]
+
+
+@pytest.mark.parametrize("k", [0.5, 1.5, 2.0])
+def test_band_limits_agree_with_the_exact_test(spark, k):
+    baselines = [[5], [5, 5, 5], [1, 2], [-300, 0, 7], [999999999, 999999998], [10, 20, 30, 40, 1000], [1, 1, 1, 1, 1, 1, 1, 2]]
+    stats = spark.createDataFrame([(i, len(b), sum(b), sum(x * x for x in b)) for i, b in enumerate(baselines)], "i int, n long, s long, q long") \
+        .select("i", "n", *[F.col(c).cast(WIDE).alias(c) for c in "sq"])
+    low, high = band_limits(F.col("n"), F.col("s"), F.col("q"), k)
+    limits = stats.select("*", low.alias("low"), high.alias("high"))
+    near = limits.select("*", F.explode(F.array(*[F.col(c) + d for c in ("low", "high") for d in (-2, -1, 0, 1, 2)])).alias("x"))
+    wrong = near.where(outside_band(F.col("x").cast(WIDE), F.col("n"), F.col("s"), F.col("q"), k) != ((F.col("x") < F.col("low")) | (F.col("x") > F.col("high"))))
+    assert wrong.collect() == []
+
+
 def test_log_without_deliveries_is_empty(spark, tables):
     out = new_work_dir(spark, "no-nights")
     nothing = TB.txn_lines(spark, tables).limit(0)

@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE = "decimal(38,0)"
+# Cents; ten times the greatest amount.
+_BEYOND_AMOUNTS = 1e11
 
 
 def cents(amount: Column) -> Column:
@@ -51,6 +53,25 @@ def outside_band(x_cents: Column, n: Column, s: Column, q: Column, k: float = 2.
     return F.when(F.abs(distance) >= F.lit(str(10**19)).cast(WIDE), F.lit(True)).otherwise((distance * distance).cast(WIDE) > band)
 
 
+def band_limits(n: Column, s: Column, q: Column, k: float = 2.0) -> tuple[Column, Column]:
+    """Smallest and greatest whole number of cents that ``outside_band`` leaves inside.
+
+    No amount lies between them when the band holds no whole number.  Each limit is
+    estimated to the nearest cent, and the exact test decides whether that cent is inside.
+    """
+    n_wide = n.cast(WIDE)
+    middle = s.cast("double") / n
+    reach = F.sqrt((n_wide * q - s * s).cast(WIDE).cast("double")) * F.lit(float(k)) / n
+
+    def nearest(limit: Column) -> Column:
+        return F.round(F.greatest(F.least(limit, F.lit(_BEYOND_AMOUNTS)), F.lit(-_BEYOND_AMOUNTS))).cast("long")
+
+    def inward(cent: Column, step: int) -> Column:
+        return cent + F.when(outside_band(cent.cast(WIDE), n, s, q, k), F.lit(step)).otherwise(F.lit(0))
+
+    return inward(nearest(middle - reach), 1), inward(nearest(middle + reach), -1)
+
+
 def above_band(x_cents: Column, n: Column, s: Column, q: Column, k: float) -> Column:
     """Strictly more than ``k`` population deviations above the mean, decided exactly."""
     n_wide = n.cast(WIDE)

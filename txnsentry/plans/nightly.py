@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnsentry.functions.exact import cents, outside_band
+from txnsentry.functions.exact import band_limits, cents
 from txnsentry.functions.text import differs_ci_ai
 from txnsentry.operators import validate as V
 from txnsentry.operators.baseline import group_stats
@@ -23,6 +23,7 @@ from txnsentry.plans.load import LoadResult, add_rows_beside, upsert_accounts
 from txnsentry.schemas import REJECT_COLUMNS, TRANSACTION_KEY
 
 LOG_COLUMNS = ["rule", "AccountNumber", "TransactionNumber", "raised", "cleared"]
+RULES = ["amount", "location"]
 
 
 def _stages(by_night: DataFrame, values: list[str], name: str) -> DataFrame:
@@ -32,12 +33,14 @@ def _stages(by_night: DataFrame, values: list[str], name: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("night", "until", *values))).alias(name))
 
 
-def debit_stages(txn: DataFrame) -> DataFrame:
-    """Count, sum and squares of all debits that an account had by each ``night`` that changed them."""
+def debit_stages(txn: DataFrame, k: float) -> DataFrame:
+    """The band of usual amounts, in cents, by all debits that an account had by each ``night`` that changed them."""
     upto = Window.partitionBy("account_number").orderBy("night").rowsBetween(Window.unboundedPreceding, 0)
     nightly = group_stats(txn, ["account_number", "night"]).where("n > 0")
     sums = [F.sum(c).over(upto).cast(kind).alias(c) for c, kind in (("n", "long"), ("S", "decimal(38,0)"), ("Q", "decimal(38,0)"))]
-    return _stages(nightly.select("account_number", "night", *sums), ["n", "S", "Q"], "debits")
+    low, high = band_limits(F.col("n"), F.col("S"), F.col("Q"), k)
+    bands = nightly.select("account_number", "night", *sums).select("account_number", "night", low.alias("low"), high.alias("high"))
+    return _stages(bands, ["low", "high"], "debits")
 
 
 def state_stages(acct_lines: DataFrame, acct_store: DataFrame, first_night: Column) -> DataFrame:
@@ -51,16 +54,22 @@ def state_stages(acct_lines: DataFrame, acct_store: DataFrame, first_night: Colu
     return _stages(nightly.select("account_number", "night", "known.state"), ["state"], "states")
 
 
-def _runs(txn: DataFrame, rule: str, stages: str, since: Column, stands: Callable[[Column], Column]) -> DataFrame:
-    """One row for each unbroken run of stages in which the alert of a transaction stands."""
+def _marks(stages: str, since: Column, stands: Callable[[Column], Column]) -> Column:
+    """Whether the alert stands in each stage that a transaction has lived through."""
     lived = F.filter(stages, lambda s: s["until"].isNull() | (s["until"] > since))
-    marks = txn.select("account_number", "tran_number", F.transform(lived, lambda s: F.struct(
-        F.greatest(s["night"], since).alias("night"), F.coalesce(stands(s), F.lit(False)).alias("on"))).alias("marks"))
-    turned = F.filter("marks", lambda m, i: m["on"] != F.coalesce(F.get("marks", i - 1)["on"], F.lit(False)))
-    turns = marks.where(F.exists("marks", lambda m: m["on"])).withColumn("turns", turned)
-    return turns.select("account_number", "tran_number", "turns", F.posexplode("turns").alias("at", "turn")).where("turn.on").select(
-        F.lit(rule).alias("rule"), F.col("account_number").alias("AccountNumber"), F.col("tran_number").alias("TransactionNumber"),
-        F.col("turn.night").alias("raised"), F.get("turns", F.col("at") + 1)["night"].alias("cleared"))
+    return F.transform(lived, lambda s: F.struct(F.greatest(s["night"], since).alias("night"), F.coalesce(stands(s), F.lit(False)).alias("on")))
+
+
+def _turns(marks: str) -> Column:
+    """The marks at which the alert comes up or goes away."""
+    return F.filter(marks, lambda m, i: m["on"] != F.coalesce(F.get(marks, i - 1)["on"], F.lit(False)))
+
+
+def _runs(rule: str) -> Column:
+    """One entry for each turn; those that are ``on`` begin an unbroken run of stages with the alert."""
+    runs = F.transform(rule, lambda t, i: F.struct(
+        F.lit(rule).alias("rule"), t["on"].alias("on"), t["night"].alias("raised"), F.get(rule, i + 1)["night"].alias("cleared")))
+    return F.coalesce(runs, F.array())
 
 
 def alert_intervals(txn: DataFrame, states: DataFrame, k: float = 2.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
@@ -69,13 +78,22 @@ def alert_intervals(txn: DataFrame, states: DataFrame, k: float = 2.0, target_ro
     ``states`` comes from ``state_stages``.  Accounts without details raise no alerts before
     these are delivered.  Busy accounts are split over several tasks.
     """
-    accounts = states.join(debit_stages(txn), "account_number", "left")
+    accounts = states.join(debit_stages(txn, k), "account_number", "left")
     columns = ["account_number", "tran_number", "night", "merchant_state", "transaction_amount"]
     known = salted_join(txn.select(*columns), accounts, ["account_number"], ["tran_number"], target_rows=target_rows)
-    since = F.greatest("night", F.get("states", F.lit(0))["night"])
-    amount = _runs(known.where("debits is not null"), "amount", "debits", since,
-                   lambda s: outside_band(cents(F.col("transaction_amount")), s["n"], s["S"], s["Q"], k))
-    return amount.unionByName(_runs(known, "location", "states", since, lambda s: differs_ci_ai(F.col("merchant_state"), s["state"])))
+    # Columns of their own, as expressions would be worked out again for each stage.
+    known = known.select("*", F.greatest("night", F.get("states", F.lit(0))["night"]).alias("since"),
+                         cents(F.col("transaction_amount")).cast("long").alias("cents"))
+    since, x = F.col("since"), F.col("cents")
+    marks = known.select(
+        "account_number", "tran_number",
+        _marks("debits", since, lambda s: (x < s["low"]) | (x > s["high"])).alias("amount"),
+        _marks("states", since, lambda s: differs_ci_ai(F.col("merchant_state"), s["state"])).alias("location"))
+    turns = marks.select("account_number", "tran_number", *[_turns(rule).alias(rule) for rule in RULES])
+    # An inner explode would be given a filter on the runs, which is pushed down and works out all marks again for each stage.
+    runs = turns.select("account_number", "tran_number", F.explode_outer(F.concat(*[_runs(rule) for rule in RULES])).alias("run"))
+    return runs.where("run.on").select(
+        "run.rule", F.col("account_number").alias("AccountNumber"), F.col("tran_number").alias("TransactionNumber"), "run.raised", "run.cleared")
 
 
 def write_alert_log(spark: SparkSession, txn_lines: DataFrame, acct_lines: DataFrame, txn_store: DataFrame, acct_store: DataFrame,
