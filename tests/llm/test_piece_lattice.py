@@ -97,3 +97,18 @@ def test_common_words_are_one_piece(pieces, model_file):
             "It took three more hours before anyone understood what the storm had changed along the northern coast.")
     own = SentencePieceProcessor(model_file=model_file).encode(text)
     assert len(encode_block(pieces, [text], 1)[0].as_py()["ids"]) <= 1.03 * len(own)
+
+
+def test_lattices_solved_together_are_bounded(pieces, monkeypatch):
+    """Many words of one size are solved in portions, with the same result."""
+    texts = [" ".join(f"w{n:04d}" for n in range(start, start + 300)) for start in (0, 300)]
+    whole, solve, cells = encode_block(pieces, texts, 3), Pieces._best_of_size, []
+
+    def recorded(self, codes):
+        cells.append(codes.size * (min(self.longest, len(codes)) + 1))
+        return solve(self, codes)
+
+    monkeypatch.setattr("txnsentry.llm.piece_lattice._LATTICE_CELLS", 2000)
+    monkeypatch.setattr(Pieces, "_best_of_size", recorded)
+    assert encode_block(pieces, texts, 3).equals(whole)
+    assert len(cells) > 1 and max(cells) <= 2000

@@ -25,6 +25,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +36,7 @@ _SPACE, _MARK = " ", "▁"
 _LITERAL_MARK = "\ud800"          # stands for a U+2581 of the text itself, which is not a space; no text or piece holds it
 _AS_PIECES = {ord(_SPACE): _MARK, ord(_MARK): _LITERAL_MARK}
 _BLOCK_CHARS = 4_000_000          # texts encoded together: bounds memory
+_LATTICE_CELLS = 1_000_000        # edges of the lattices that are solved together: bounds memory
 _NONE = -np.inf
 _RANK_SHIFT = 2.7                 # of the Zipf-Mandelbrot law: the most frequent pieces are closer to each other than the law of Zipf has them
 
@@ -128,7 +130,8 @@ class Pieces:
         order = np.argsort(sizes, kind="stable")
         scores, losses = np.zeros(len(words)), np.full(len(words), np.inf)
         lengths, parts = np.zeros(len(words), dtype=np.int64), []
-        for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(words) else []:
+        alike = np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(words) else []
+        for group in (part for same in alike for part in self._portions(same, int(sizes[same[0]]))):
             size = int(sizes[group[0]])
             codes = np.frombuffer("".join([words[i] for i in group]).encode("utf-32-le"), dtype=np.uint32).copy()
             spaces, marks = codes == ord(_SPACE), codes == ord(_MARK)
@@ -145,6 +148,11 @@ class Pieces:
         flat = flat[_ragged(begins, lengths)]
         return *self._with_bytes(flat, lengths), scores, losses
 
+    def _portions(self, group: np.ndarray, size: int) -> list[np.ndarray]:
+        """Words of one size in portions whose lattices have at most ``_LATTICE_CELLS`` cells together, or one word each."""
+        most = max(1, _LATTICE_CELLS // (size * (min(self.longest, size) + 1)))
+        return [group[start:start + most] for start in range(0, len(group), most)]
+
     def _best_of_size(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces by column (-1: none, below -1: a character's code), scores and losses of words of one size."""
         size, many = codes.shape
@@ -245,8 +253,9 @@ ENCODED_DDL = ("ids array<int>, score double, alternatives array<struct<loss: do
 def encode_block(pieces: Pieces, texts: list[str | None], n_best: int) -> pa.StructArray:
     """Segmentations of some texts as an Arrow array of ``ENCODED``."""
     index: dict[str, int] = {}
-    split = [pieces.split(text or "") for text in texts]
-    kinds = np.fromiter((index.setdefault(w, len(index)) for words in split for w in words), dtype=np.int64)
+    # Each text's words are let go once they are numbered.
+    split = [np.array([index.setdefault(w, len(index)) for w in pieces.split(text or "")], dtype=np.int64) for text in texts]
+    kinds = np.concatenate(split) if split else np.empty(0, np.int64)
     words = list(index)
     flat, lengths, scores, losses = pieces.best_paths(words)
     begins = np.cumsum(lengths) - lengths
@@ -279,13 +288,14 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
         for batch in batches:
-            texts, start = batch.column(1).to_pylist(), 0
-            while start < len(texts):
+            # Only the texts of one block become Python strings at a time.
+            sizes, start = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), 0
+            while start < len(sizes):
                 stop, held = start, 0
-                while stop < len(texts) and (stop == start or held + len(texts[stop] or "") <= _BLOCK_CHARS):
-                    held += len(texts[stop] or "")
+                while stop < len(sizes) and (stop == start or held + sizes[stop] <= _BLOCK_CHARS):
+                    held += sizes[stop]
                     stop += 1
-                found = encode_block(pieces, texts[start:stop], n_best)
+                found = encode_block(pieces, batch.column(1).slice(start, stop - start).to_pylist(), n_best)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), *found.flatten()], names=[id_col, *(f.name for f in ENCODED)])
                 start = stop
