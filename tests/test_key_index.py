@@ -62,3 +62,19 @@ def test_a_load_by_the_index_adds_what_the_store_lacks(spark, data_root):
             rows = rows_of(V.accepted_transactions(K.refuse_indexed(V.classify_transaction_lines(delivery), base)))
         added += rows
     assert_same_rows(sorted(added, key=repr), rows_of(L.append_transactions(lines, store)))
+
+
+def test_all_steps_are_read_in_one_scan(spark, tmp_path):
+    """However many steps the index has, and with some of its buckets or all."""
+    for step in range(3):
+        entries = spark.range(step, step + 2).selectExpr(
+            "id as account_number", "1 as tran_number", f"named_struct('landed_at', timestamp_ntz '2026-01-0{step + 1}', 'file_name', 'f{step}', 'line_no', 2) as first",
+            f"timestamp_ntz '2026-01-0{step + 1}' as last", "1L as lines")
+        K._write_entries(entries, f"{tmp_path}/steps/{step}/keys")
+        K.storage.touch(spark, f"{tmp_path}/_progress/{step}.done")
+    index = K.accepted_keys(spark, str(tmp_path))
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted((r["account_number"], r["file_name"], r["refused"]) for r in index.collect()) == [
+        (0, "f0", 0), (1, "f0", 1), (2, "f1", 1), (3, "f2", 0)]
+    bucket = spark.sql("select 2L as account_number, 1 as tran_number").select(K._bucket()).first()[0]
+    assert (2, 2) in [(r["account_number"], r["lines"]) for r in K._entries(spark, str(tmp_path), [bucket]).collect()]

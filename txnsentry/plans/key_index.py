@@ -19,7 +19,7 @@ from txnsentry.schemas import DELIVERY_ORDER, TRANSACTION_KEY
 
 BUCKETS = 64
 _ENTRY = ("account_number long, tran_number int, first struct<landed_at: timestamp_ntz, file_name: string, line_no: int>, "
-          "last timestamp_ntz, lines long, bucket int")
+          "last timestamp_ntz, lines long")
 
 
 def _bucket() -> Column:
@@ -55,15 +55,16 @@ def index_deliveries(txn_lines: DataFrame, base: str, files_per_step: int = FILE
 
 
 def _entries(spark: SparkSession, base: str, buckets: list[int] | None) -> DataFrame:
-    folders = [f"{folder}/keys" for folder in finished_steps(spark, base)]
-    parts = [spark.read.schema(_ENTRY).option("basePath", folder).parquet(folder).withColumn("stored", F.lit(False)) for folder in folders]
-    if storage.exists(spark, f"{base}/store.done"):
-        parts.append(spark.read.schema(_ENTRY).parquet(f"{base}/store").withColumn("stored", F.lit(True)))
-    every = parts[0] if parts else spark.createDataFrame([], f"{_ENTRY}, stored boolean")
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    if buckets is not None:
-        every = every.where(F.col("bucket").isin(buckets))
+    every = spark.createDataFrame([], f"{_ENTRY}, stored boolean")
+    store = [f"{base}/store"] if storage.exists(spark, f"{base}/store.done") else []
+    for folders, stored in (([f"{folder}/keys" for folder in finished_steps(spark, base)], False), (store, True)):
+        if buckets is not None:
+            wanted = {f"bucket={b}" for b in buckets}
+            folders = [f"{folder}/{name}" for folder in folders for name in storage.list_names(spark, folder) if name in wanted]
+        if folders:
+            # One scan of all folders: a scan for each would be listed and planned by itself, for every step ever made.
+            found = spark.read.schema(_ENTRY).option("recursiveFileLookup", "true").parquet(*folders)
+            every = every.unionByName(found.withColumn("stored", F.lit(stored)))
     return every.groupBy(*TRANSACTION_KEY).agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines"), F.bool_or("stored").alias("stored"))
 
