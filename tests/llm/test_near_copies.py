@@ -1,11 +1,13 @@
 """Near-copy groups against sets compared pair by pair."""
 
+import glob
 import random
 import re
 
 import pytest
 
 from txnsentry.llm.near_copies import BANDS, ROWS, drop_near_copies, least_matches, near_copies
+from txnsentry.session import checkpoint_root
 
 
 def by_rule(rows):
@@ -68,3 +70,21 @@ def test_pairs_at_the_threshold_are_rarely_pruned():
         matches = [rng.random() < 0.75 for _ in range(BANDS * ROWS)]
         missed += any(sum(matches[:12 * (i + 1)]) < m for i, m in enumerate(least))
     assert missed <= 2
+
+
+def test_a_large_group_costs_few_pairs_for_each_text(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]        # made-up words; every version replaces some of them by new ones
+    versions = [base]
+    for i in range(400):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 6)):
+            words[place] = f"v{i}x{place}"
+        versions.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(versions)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = set(glob.glob(f"{checkpoint_root(spark)}/near-copies-*"))
+    assert sorted(map(tuple, near_copies(docs).collect())) == by_rule(rows)
+    (work,) = set(glob.glob(f"{checkpoint_root(spark)}/near-copies-*")) - before
+    compared = sum(spark.read.parquet(f).count() for f in glob.glob(f"{work}/**/candidates", recursive=True))
+    assert compared < 8 * len(rows)

@@ -11,8 +11,12 @@ in each bucket of a part one node is the hub that all others are compared with,
 what they join is one group from then on, so a large group of copies costs a few
 pairs for each member.  What is left are texts that share a band and are in different
 groups.  A text can be similar to another only as far as its shingles occur outside
-its group; those that fall short of the threshold are dropped, and the rest are
-compared whenever they share a longer band, so no link between groups is lost.
+its group; those that fall short of the threshold are dropped.  The rest meet in longer
+bands, first with the text there that has most frequent shingles: versions of one text
+lie around it, and those that are similar to it need no comparison with each other.
+Two texts that are still apart either share a rare shingle, by which they are found, or
+must reach the threshold with frequent ones alone.  Most texts of a large group have too
+few of these, so its pairs are not gone through, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ BANDS, ROWS = 48, 5                # a pair at the threshold shares no band once
 MISSED = 1e-6                      # chance at which a candidate counts as not similar
 HUB_BANDS = (4, 12)                # bands whose buckets are compared with a hub together, before the rest is looked at
 LONG_BANDS, LONG_ROWS = 240, 10    # drawn from the same signatures: a pair at the threshold shares none once in 10,000
+RARE = 20                          # texts that hold a rare shingle at most: bounds the pairs that meet by it
 _NAMED = 500_000                   # nodes (16 bytes each) that are broadcast to pick their texts; more are joined
 _BATCH = 12                        # signature values compared at a time
 _CHUNK = 4096                      # shingles hashed at once: bounds memory for very long texts
@@ -189,24 +194,31 @@ def _mixed(members: DataFrame, key: str, *also: Column) -> DataFrame:
     return members.groupBy(key).agg(F.min("component").alias("one"), F.max("component").alias("two"), *also).where("one < two").drop("one", "two")
 
 
-def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Every member of a bucket with one node of another group: the bucket's first one in an order that all buckets share."""
-    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "component")).alias("hub")
+def _hub_pairs(members: DataFrame, turn: int, *rank: Column) -> DataFrame:
+    """Every member of a bucket with one node of another group: the bucket's first one by ``rank``, then in an order that all buckets share."""
+    hub = F.min(F.struct(*rank, F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "component")).alias("hub")
     met = salted_join(members, _mixed(members, "bucket", hub), ["bucket"], ["node"], target_rows=_HOT)
     return met.where((F.col("component") != F.col("hub.component")) & _size_fits("size", "hub.size")).select("node", "hub.node")
 
 
 def _hopeful(texts: DataFrame) -> DataFrame:
-    """The texts of which enough shingles occur in other groups, with their number as ``common``."""
+    """The texts of which enough shingles occur in other groups.
+
+    ``common`` is the number of these shingles, ``frequent`` that of those in more than
+    ``RARE`` texts, and ``rare`` lists the others, those in the fewest texts first.
+    """
     every = texts.select("node", "component", F.explode("values").alias("shingle"))
-    common = every.join(_mixed(every, "shingle"), "shingle", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    shared = every.join(_mixed(every, "shingle", F.count(F.lit(1)).alias("texts")), "shingle")
+    common = shared.groupBy("node").agg(
+        F.count(F.lit(1)).alias("common"), F.count_if(F.col("texts") > RARE).alias("frequent"),
+        F.sort_array(F.collect_list(F.when(F.col("texts") <= RARE, F.struct("texts", "shingle")))).alias("rare"))
     return texts.join(common, "node").where(F.col("common") * 100 >= F.col("size") * SIMILARITY)
 
 
-def _fitting(met: DataFrame) -> DataFrame:
-    """Members of long buckets for which the smallest set there, and the most that any shares, still allow a link."""
-    limits = _mixed(met, "bucket", F.min("size").alias("least"), F.max("common").alias("most"))
-    return met.join(limits, "bucket").where(_overlap_fits("common", "most", "size", "least")).drop("least", "most")
+def _fitting(met: DataFrame, overlap: str) -> DataFrame:
+    """Members of long buckets for which the smallest set there, and the most ``overlap`` of any, still allow a link."""
+    limits = _mixed(met, "bucket", F.min("size").alias("least"), F.max(overlap).alias("most"))
+    return met.join(limits, "bucket").where(_overlap_fits(overlap, "most", "size", "least")).drop("least", "most")
 
 
 def _overlap_fits(common: str, other_common: str, size: str, other_size: str) -> Column:
@@ -214,24 +226,44 @@ def _overlap_fits(common: str, other_common: str, size: str, other_size: str) ->
     return F.least(common, other_common) * (100 + SIMILARITY) >= (F.col(size) + F.col(other_size)) * SIMILARITY
 
 
+def _apart(texts: DataFrame, key: str, overlap: str) -> DataFrame:
+    """Pairs of different groups that agree on ``key`` and can overlap enough."""
+    met = F.expr(f"l.{key} = r.{key} and l.node < r.node and l.component != r.component")
+    return texts.alias("l").join(texts.alias("r"), met & _overlap_fits(f"l.{overlap}", f"r.{overlap}", "l.size", "r.size")).select("l.node", "r.node")
+
+
+def _by_rare(texts: DataFrame) -> DataFrame:
+    """Each text with the rare shingles of which a similar text must hold one, unless frequent ones suffice.
+
+    A similar text holds a fixed share of this one.  What the frequent shingles cannot make up
+    of it must be rare ones, so as many of these, less one, can be left out at the end.
+    """
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * SIMILARITY / 100) - F.col("frequent"))
+    first = F.slice("rare", 1, F.greatest(F.lit(0), F.size("rare") - needed + 1).cast("int"))
+    return texts.select("node", "size", "common", "component", F.explode(first.getField("shingle")).alias("shingle"))
+
+
 def _rest_links(members: DataFrame, close: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """The links between groups that ``links`` leave apart."""
     # Groups must be whole here: parts of one would meet as if they were strangers.
     members = _grouped(members, _components(links, f"{folder}/groups-0"))
     still = members.join(_mixed(members, "bucket"), "bucket", "left_semi").select("node", "component").distinct()
-    rest = _saved(_hopeful(close.join(still, "node")), f"{folder}/open")
-    long = rest.select("node", "size", "common", "component", "signature").mapInPandas(
-        _long_buckets, "node binary, size long, common long, component binary, bucket long")
-    long = _saved(_fitting(long), f"{folder}/long")
-    found = _confirmed(_hub_pairs(long, len(HUB_BANDS)), close, f"{folder}/hubs")
+    rest = _saved(_hopeful(close.join(still, "node")).drop("rare"), f"{folder}/open")
+    long = rest.select("node", "size", "common", "frequent", "component", "signature").mapInPandas(
+        _long_buckets, "node binary, size long, common long, frequent long, component binary, bucket long")
+    long = _saved(_fitting(long, "common"), f"{folder}/long")
+    # The most central text has many frequent shingles and few others.
+    central = F.least(F.lit(0), F.col("size") * SIMILARITY - F.col("frequent") * (100 + SIMILARITY)).alias("rank")
+    found = _confirmed(_hub_pairs(long, len(HUB_BANDS), central), close, f"{folder}/hubs")
 
     groups = _components(links.union(found), f"{folder}/groups-1")
-    rest = rest.drop("common", "component").join(long.select("node").distinct(), "node")
-    rest = _saved(_hopeful(_grouped(rest, groups)).select("node", "common", "component"), f"{folder}/left")
-    met = _saved(_fitting(long.drop("common", "component").join(rest, "node")), f"{folder}/met")
-    pairs = met.alias("l").join(met.alias("r"), F.expr("l.bucket = r.bucket and l.node < r.node and l.component != r.component")
-                                & _overlap_fits("l.common", "r.common", "l.size", "r.size"))
-    return found.union(_confirmed(pairs.select("l.node", "r.node"), close, f"{folder}/pairs"))
+    rest = rest.drop("common", "frequent", "component").join(long.select("node").distinct(), "node")
+    rest = _saved(_hopeful(_grouped(rest, groups)).select("node", "size", "common", "frequent", "rare", "component"), f"{folder}/left")
+    met = long.select("node", "bucket").join(rest.select("node", "size", "frequent", "component"), "node")
+    met = _saved(_fitting(met.where(F.col("frequent") * 100 >= F.col("size") * SIMILARITY), "frequent"), f"{folder}/met")
+    rare = _saved(_by_rare(rest), f"{folder}/rare")
+    pairs = _apart(met, "bucket", "frequent").union(_apart(rare, "shingle", "common"))
+    return found.union(_confirmed(pairs, close, f"{folder}/pairs"))
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
